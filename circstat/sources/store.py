@@ -1,24 +1,31 @@
-"""Stored tables: Parquet folders that jobs keep current by merging new rows in.
-
-A stored table is a Parquet folder partitioned by one column. A merge reads
-only the partitions the new rows touch, combines old and new rows, keeps one
-row per key with a caller-given rule, and replaces just those partitions
-(dynamic partition overwrite). The merged rows are checkpointed first: that
-cuts the lineage back to the folder being replaced and gives the write a
-stable, recomputation-free input even if executors are lost. Because every
-rule used here is idempotent, repeating a merge with the same rows leaves
-the table unchanged, which is what makes replays after a failure safe.
+"""Stored tables that jobs keep current without ever deleting files.
+
+A stored table is a Parquet folder laid out as ``<col>=<value>/v=<version>/``.
+A merge reads the current version of only the partitions that the new rows
+touch, combines old and new rows, keeps one row per key with a caller-given
+rule, and appends the result as a new version of those partitions. A small
+append-only manifest (``_manifest``) records which version of each partition
+is current; readers resolve it and scan exactly those folders.
+
+Nothing is overwritten or removed, so a job that dies half-way leaves the
+previous state readable: versions only become current when the manifest row
+naming them is committed, after their data is written. The merged rows are
+checkpointed before writing, which cuts the lineage and gives the write a
+stable input even if executors are lost. Every resolve rule used here is
+idempotent, so replaying a merge with the same rows changes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,22 +48,53 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/circstat/{job}/{digest}"
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The stored table, or None when it has never been written."""
+def new_version() -> int:
+    """A version id that grows with time (nanoseconds since the epoch)."""
+    return time.time_ns()
+
+
+def _try_read(spark: SparkSession, reader: Callable[[], DataFrame]) -> DataFrame | None:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
 
 
-def _partition_filter(col: Column, values: list) -> Column:
-    present = [v for v in values if v is not None]
-    cond = col.isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | col.isNull()
-    return cond
+def _manifest(spark: SparkSession, path: str) -> DataFrame | None:
+    return _try_read(spark, lambda: spark.read.parquet(f"{path}/_manifest"))
+
+
+def current_versions(spark: SparkSession, path: str) -> dict[str | None, int]:
+    """Current version per partition value (as text; None for null).
+
+    The manifest has one row per (partition, version) written, so it grows
+    with the number of merges, not with the data.
+    """
+    manifest = _manifest(spark, path)
+    if manifest is None:
+        return {}
+    rows = manifest.groupBy("part").agg(F.max("version").alias("version")).collect()
+    return {r.part: r.version for r in rows}
+
+
+def _folder(path: str, col: str, part: str | None, version: int) -> str:
+    return f"{path}/{col}={NULL_PARTITION if part is None else part}/v={version}"
+
+
+def read_current(spark: SparkSession, path: str, partition_col: str, schema) -> DataFrame | None:
+    """The current rows of a stored table, or None if it was never written."""
+    versions = current_versions(spark, path)
+    if not versions:
+        return None
+    folders = [_folder(path, partition_col, p, v) for p, v in sorted(versions.items(), key=lambda kv: str(kv[0]))]
+    df = spark.read.option("basePath", path).parquet(*folders)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _as_text(value) -> str | None:
+    return None if value is None else str(value)
 
 
 def merge_into(
@@ -65,32 +103,42 @@ def merge_into(
     path: str,
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame],
+    files_per_partition: int = 4,
 ) -> DataFrame:
-    """Merge ``updates`` into the stored table at ``path`` and return the table.
+    """Merge ``updates`` into the stored table at ``path`` and return its current rows.
 
     ``resolve`` turns old-plus-new rows into the rows to keep (one per key).
-    Only partitions named by the updates are read and rewritten; the list of
+    Only partitions named by the updates are read and written; the list of
     touched partition values is bounded by the partitioning, not the data.
+    The partition column should hold integers, dates or plain codes. Rows
+    of one partition are spread over ``files_per_partition`` writers by a
+    hash of the row, so a large partition is not written by a single task.
     """
     checkpoint_root(spark)
     schema = updates.schema
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
-        stored = read_stored(spark, path, schema)
-        return stored if stored is not None else updates
-    stored = read_stored(spark, path, schema)
-    combined = updates
-    if stored is not None:
-        combined = stored.where(_partition_filter(F.col(partition_col), touched)).unionByName(updates)
-    merged = resolve(combined).select(*schema.names).checkpoint(eager=True)
-    (
-        merged.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    return spark.read.schema(schema).parquet(path)
+    touched = [_as_text(r[0]) for r in updates.select(partition_col).distinct().collect()]
+    versions = current_versions(spark, path)
+    if touched:
+        old_folders = [_folder(path, partition_col, p, versions[p]) for p in touched if p in versions]
+        combined = updates
+        if old_folders:
+            old = spark.read.option("basePath", path).parquet(*old_folders).select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+            )
+            combined = old.unionByName(updates)
+        merged = resolve(combined).select(*schema.names).checkpoint(eager=True)
+        version = new_version()
+        (
+            merged.withColumn("v", F.lit(version))
+            .repartition(partition_col, F.pmod(F.xxhash64(*merged.columns), F.lit(files_per_partition)))
+            .write.mode("append")
+            .partitionBy(partition_col, "v")
+            .parquet(path)
+        )
+        entries = spark.createDataFrame([(p, version) for p in touched], "part string, version bigint")
+        entries.coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
+    current = read_current(spark, path, partition_col, schema)
+    return current if current is not None else updates.limit(0)
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:
@@ -112,3 +160,25 @@ def keep_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataF
 def distinct_rows(df: DataFrame) -> DataFrame:
     """A resolve rule for tables whose copies of a key are identical."""
     return df.distinct()
+
+
+def write_run(spark: SparkSession, df: DataFrame, out_dir: str, partition_cols: Sequence[str]) -> int:
+    """Write ``df`` as a new run under ``out_dir`` and make it the current run.
+
+    Earlier runs stay on disk untouched; readers see only the latest one.
+    """
+    run = new_version()
+    df.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run", *partition_cols).parquet(out_dir)
+    spark.createDataFrame([(run,)], "run bigint").coalesce(1).write.mode("append").parquet(f"{out_dir}/_runs")
+    return run
+
+
+def read_latest_run(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The rows of the latest completed run under ``out_dir``."""
+    runs = _try_read(spark, lambda: spark.read.parquet(f"{out_dir}/_runs"))
+    if runs is None:
+        return None
+    latest = runs.agg(F.max("run")).collect()[0][0]
+    if latest is None:
+        return None
+    return spark.read.option("basePath", out_dir).parquet(f"{out_dir}/run={latest}").drop("run")
