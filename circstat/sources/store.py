@@ -102,12 +102,13 @@ def merge_into(
     updates: DataFrame,
     path: str,
     partition_col: str,
-    resolve: Callable[[DataFrame], DataFrame],
+    resolve: Callable[[DataFrame], DataFrame] | None,
     files_per_partition: int = 4,
 ) -> DataFrame:
     """Merge ``updates`` into the stored table at ``path`` and return its current rows.
 
-    ``resolve`` turns old-plus-new rows into the rows to keep (one per key).
+    ``resolve`` turns old-plus-new rows into the rows to keep (one per key);
+    ``None`` makes the updates the whole new content of their partitions.
     Only partitions named by the updates are read and written; the list of
     touched partition values is bounded by the partitioning, not the data.
     The partition column should hold integers, dates or plain codes. Rows
@@ -121,12 +122,13 @@ def merge_into(
     if touched:
         old_folders = [_folder(path, partition_col, p, versions[p]) for p in touched if p in versions]
         combined = updates
-        if old_folders:
+        if old_folders and resolve is not None:
             old = spark.read.option("basePath", path).parquet(*old_folders).select(
                 *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
             )
             combined = old.unionByName(updates)
-        merged = resolve(combined).select(*schema.names).checkpoint(eager=True)
+        kept = combined if resolve is None else resolve(combined)
+        merged = kept.select(*schema.names).checkpoint(eager=True)
         version = new_version()
         (
             merged.withColumn("v", F.lit(version))
@@ -141,6 +143,14 @@ def merge_into(
     return current if current is not None else updates.limit(0)
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> DataFrame:
+    """Make ``rows`` the whole content of the partitions they touch, and return the table.
+
+    Used for derived tables whose touched partitions are recomputed in full.
+    """
+    return merge_into(spark, rows, path, partition_col, None)
+
+
 def keep_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:
     """A resolve rule: per key, the row with the greatest ``order`` struct.
 

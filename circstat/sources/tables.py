@@ -63,3 +63,24 @@ def collection_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def material_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MATERIAL_CODES)
+
+
+def export_schema():
+    """Declared schema of the export as stored in Parquet."""
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+
+    typed = {"checkout_year": IntegerType(), "checkout_month": IntegerType(), "published_at": TimestampNTZType()}
+    return StructType([StructField(c, typed.get(c, StringType()), True) for c in EXPORT_COLUMNS])
+
+
+def event_schema():
+    """Declared schema of the physical checkout event stream."""
+    from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+
+    typed = {
+        "event_id": LongType(),
+        "bib_id": LongType(),
+        "checkout_at": TimestampNTZType(),
+        "received_at": TimestampNTZType(),
+    }
+    return StructType([StructField(c, typed.get(c, StringType()), True) for c in EVENT_COLUMNS])
