@@ -54,3 +54,23 @@ def publication_year(text: Column | str) -> Column:
     """Year read from catalog text such as ``c2011.``, ``[2011]`` or ``2011, c2010.``."""
     found = F.regexp_extract(_col(text), FOUR_DIGIT_YEAR, 1)
     return F.when(found != F.lit(""), found.cast("int"))
+
+
+def work_key(title: Column | str) -> Column:
+    """A title reduced to what names the work, for grouping spellings and editions.
+
+    Lower-cases, drops the statement of responsibility (`` / Author``),
+    bracketed or parenthesised notes (``(Deluxe)``, ``[DVD]``) and a
+    subtitle after `` : ``, drops apostrophes, turns other punctuation into
+    spaces, collapses blanks
+    and drops a leading article. Empty results become null.
+    """
+    t = F.lower(_col(title))
+    t = F.regexp_replace(t, r" / .*$", "")
+    t = F.regexp_replace(t, r"[(\[][^)\]]*[)\]]", " ")
+    t = F.regexp_replace(t, r" : .*$", "")
+    t = F.regexp_replace(t, r"['\u2019]", "")
+    t = F.regexp_replace(t, r"[^\p{L}\p{N}]+", " ")
+    t = F.trim(F.regexp_replace(t, r" +", " "))
+    t = F.regexp_replace(t, r"^(the|a|an) ", "")
+    return F.when(t != F.lit(""), t)

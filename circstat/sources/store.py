@@ -9,10 +9,11 @@ is current; readers resolve it and scan exactly those folders.
 
 Nothing is overwritten or removed, so a job that dies half-way leaves the
 previous state readable: versions only become current when the manifest row
-naming them is committed, after their data is written. The merged rows are
-checkpointed before writing, which cuts the lineage and gives the write a
-stable input even if executors are lost. Every resolve rule used here is
-idempotent, so replaying a merge with the same rows changes nothing.
+naming them is committed, after their data is written. A merge reads old
+version folders and writes new ones, never the same files, so its lineage
+is short (the new rows plus the files read) and lost tasks are recomputed
+from it. Every resolve rule used here is idempotent, so replaying a merge
+with the same rows changes nothing.
 """
 
 from __future__ import annotations
@@ -128,7 +129,7 @@ def merge_into(
             )
             combined = old.unionByName(updates)
         kept = combined if resolve is None else resolve(combined)
-        merged = kept.select(*schema.names).checkpoint(eager=True)
+        merged = kept.select(*schema.names)
         version = new_version()
         (
             merged.withColumn("v", F.lit(version))
