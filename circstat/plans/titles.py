@@ -74,14 +74,15 @@ def approx_distinct_titles_by_year(export: DataFrame, lg_config_k: int = 14) ->
 def heavy_hitter_titles(export: DataFrame, phi: float = 0.01) -> DataFrame:
     """Titles holding at least ``phi`` of all positive checkouts, with exact totals.
 
-    The per-title totals come from a partially aggregated group-by, whose
-    memory per task is bounded because Spark spills; the grand total is a
-    scalar subquery. Reported totals are exact, which is within any error
-    bound a streaming sketch would be allowed.
+    One scan: the per-title totals come from a partially aggregated
+    group-by (memory per task stays bounded because Spark spills), and the
+    grand total is summed from that same aggregate in a scalar subquery
+    whose shuffle Spark reuses. Exact totals meet any error bound a
+    streaming sketch would be held to.
     """
     rows = counted(export).where(F.col("title").isNotNull() & (F.col("checkouts_n") > 0))
-    grand = rows.agg(F.sum("checkouts_n")).scalar()
     per_title = rows.groupBy("title").agg(F.sum("checkouts_n").alias("est_checkouts"))
+    grand = per_title.agg(F.sum("est_checkouts")).scalar()
     return per_title.where(F.col("est_checkouts") >= F.lit(phi) * grand)
 
 
