@@ -19,12 +19,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
 from circstat import presets
 from circstat.functions.categories import bucket
 from circstat.functions.counts import parsed_count
 from circstat.functions.periods import as_instant, as_wall_clock
-from circstat.plans.corrections import version_order
+from circstat.plans.corrections import merge_current_versions
 from circstat.sources.store import (
     keep_latest,
     merge_into,
@@ -33,7 +34,7 @@ from circstat.sources.store import (
     replace_partitions,
     write_run,
 )
-from circstat.sources.tables import EVENT_COLUMNS, EXPORT_COLUMNS, RECORD_COLUMNS, event_schema, export_schema
+from circstat.sources.tables import EVENT_COLUMNS, EXPORT_COLUMNS, event_schema, export_schema
 
 
 def _file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int) -> DataFrame:
@@ -61,17 +62,19 @@ def incremental_export_load(
     checkpoint: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Merge each arriving batch of export releases into the current table.
 
     The current version of a record is the latest release (ties: larger
     count, then greater text), which is also what a replayed batch keeps,
     so the final table does not depend on batch sizes or restart points.
+    A batch rewrites only the storage slots of the records it carries (see
+    :func:`circstat.plans.corrections.record_slot`).
     """
-    resolve = keep_latest(list(RECORD_COLUMNS), version_order())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.select(*EXPORT_COLUMNS), table, "checkout_year", resolve)
+        merge_current_versions(spark, batch, table, buckets)
 
     stream = _file_stream(spark, source, export_schema(), max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -80,8 +83,10 @@ def incremental_export_load(
 
 def current_export_table(spark: SparkSession, table: str) -> DataFrame:
     """The stored current table of export records."""
-    current = read_current(spark, table, "checkout_year", export_schema())
-    return current if current is not None else spark.createDataFrame([], export_schema())
+    schema = export_schema().add("slot", IntegerType())
+    current = read_current(spark, table, "slot", schema)
+    frame = current if current is not None else spark.createDataFrame([], schema)
+    return frame.select(*EXPORT_COLUMNS)
 
 
 # --- live year-by-format totals -------------------------------------------------

@@ -68,3 +68,17 @@ def test_apply_corrections_in_two_batches(spark, sf001, scratch):
     corrections.apply_checkout_corrections(spark, export.where(F.col("published_at") < cut), store)
     final = corrections.apply_checkout_corrections(spark, export.where(F.col("published_at") >= cut), store)
     assert_same(final.select(*EXPORT_COLUMNS), duck(sf001, corrections.APPLY_CHECKOUT_CORRECTIONS_SQL))
+
+
+def test_apply_corrections_with_buckets_in_three_batches(spark, odd_dir, scratch):
+    export = monthly_checkouts(spark, odd_dir)
+    store = f"{scratch}/current"
+    cuts = [F.lit(t).cast("timestamp_ntz") for t in ("2012-01-01 00:00:00", "2019-01-01 00:00:00")]
+    corrections.apply_checkout_corrections(spark, export.where(F.col("published_at") < cuts[0]), store, buckets=4)
+    corrections.apply_checkout_corrections(
+        spark, export.where((F.col("published_at") >= cuts[0]) & (F.col("published_at") < cuts[1])), store, buckets=4
+    )
+    final = corrections.apply_checkout_corrections(
+        spark, export.where(F.col("published_at") >= cuts[1]), store, buckets=4
+    )
+    assert_same(final, duck(odd_dir, corrections.APPLY_CHECKOUT_CORRECTIONS_SQL))
