@@ -20,22 +20,22 @@ from circstat.plans.events import dedupe_item_events
 from circstat.sources.tables import catalog_titles, item_checkouts, monthly_checkouts
 
 
-def _work_rows(export: DataFrame) -> DataFrame:
-    rows = counted(export).where(F.col("title").isNotNull() & ~is_placeholder("title"))
-    return rows.withColumn("work", work_key("title")).where(F.col("work").isNotNull())
-
-
 def work_level_totals(export: DataFrame, catalog: DataFrame) -> DataFrame:
     """Checkouts per work with its spellings, formats, catalog records and top spelling.
 
     Spellings, editions and formats whose titles reduce to the same work key
     form one work. ``n_records`` counts catalog records whose title reduces
-    to that key. Everything is grouped by the key, so a hot work costs one
-    partially aggregated group, and the catalog join sees one row per work.
+    to that key. Rows are first aggregated per (spelling, format), so the
+    title normalization runs once per distinct spelling, and everything
+    after is grouped by the key: a hot work is one partially aggregated
+    group, and the catalog join sees one row per work.
     """
-    rows = _work_rows(export)
-    per_spelling = rows.groupBy("work", "title", "material_type").agg(
-        F.count("*").alias("n_rows"), F.sum("checkouts_n").alias("t")
+    rows = counted(export).where(F.col("title").isNotNull() & ~is_placeholder("title"))
+    per_spelling = (
+        rows.groupBy("title", "material_type")
+        .agg(F.count("*").alias("n_rows"), F.sum("checkouts_n").alias("t"))
+        .withColumn("work", work_key("title"))
+        .where(F.col("work").isNotNull())
     )
     by_title = per_spelling.groupBy("work", "title").agg(F.sum("t").alias("t"))
     top = by_title.groupBy("work").agg(
@@ -89,11 +89,14 @@ def reconcile_events_with_export(events: DataFrame, export: DataFrame, catalog:
         )
         .agg(F.count("*").alias("event_checkouts"))
     )
-    ex = (
+    per_title = (
         counted(export)
         .where((F.col("usage_class") == F.lit("Physical")) & valid_month())
-        .groupBy(work_key("title").alias("key"), "checkout_year", "checkout_month")
-        .agg(F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("export_checkouts"))
+        .groupBy("title", "checkout_year", "checkout_month")
+        .agg(F.sum("checkouts_n").alias("t"))
+    )
+    ex = per_title.groupBy(work_key("title").alias("key"), "checkout_year", "checkout_month").agg(
+        F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("export_checkouts")
     )
     keys = ["key", "checkout_year", "checkout_month"]
     joined = ev.alias("ev").join(
