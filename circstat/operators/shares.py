@@ -6,7 +6,7 @@ whatever the size of the fact table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,15 +15,19 @@ from circstat import presets
 from circstat.functions.categories import label, pct_label
 
 
-def share_of_period(totals: DataFrame, period: str, total: str = "total_checkouts") -> DataFrame:
+def _periods(period: str | Sequence[str]) -> list[str]:
+    return [period] if isinstance(period, str) else list(period)
+
+
+def share_of_period(totals: DataFrame, period: str | Sequence[str], total: str = "total_checkouts") -> DataFrame:
     """Add ``share``: the group's total over the sum of all totals of its period."""
-    w = Window.partitionBy(period)
+    w = Window.partitionBy(*_periods(period))
     return totals.withColumn("share", F.try_divide(F.col(total), F.sum(total).over(w)))
 
 
 def kept_mix(
     totals: DataFrame,
-    period: str,
+    period: str | Sequence[str],
     min_share: float = presets.MIN_SHARE,
     labels: Mapping[str, str] = presets.LABELS,
     total: str = "total_checkouts",
@@ -35,8 +39,9 @@ def kept_mix(
     dropped; groups with a positive total and ``share >= min_share`` stay,
     and dropped groups are not moved to another bucket. ``kept_pct`` is the
     percent among the kept groups, rounded half to even to one place.
+    ``period`` names the column (or columns) that identify a period.
     """
-    w = Window.partitionBy(period)
+    w = Window.partitionBy(*_periods(period))
     kept = share_of_period(totals, period, total).where(
         (F.col(total) > 0) & (F.col("share") >= F.lit(min_share))
     )

@@ -104,29 +104,28 @@ def material_mix_trends(
 ) -> DataFrame:
     """Format mix per year and per month of year in one table.
 
-    One aggregation by (year, month, bucket) feeds both views, so the fact
-    table is read once; the year and month roll-ups run on that aggregate.
+    One grouping-sets aggregation computes both the (year, bucket) and the
+    (month, bucket) totals from a single scan of the fact table; months
+    outside 1-12 are dropped from the month view after aggregating. Both
+    views then flow through the same share windows, partitioned by
+    (period kind, period), so the plan never branches back to the scan.
     """
-    base = _in_years(counted(export), years).groupBy(
-        "checkout_year", "checkout_month",
-        bucket("material_type", keep, presets.TREND_OTHER).alias("material_group"),
-    ).agg(F.sum("checkouts_n").alias("total_checkouts"))
-    by_year = base.groupBy("checkout_year", "material_group").agg(
-        F.sum("total_checkouts").alias("total_checkouts")
-    )
-    by_month = (
-        base.where(F.col("checkout_month").between(1, 12))
-        .groupBy("checkout_month", "material_group")
-        .agg(F.sum("total_checkouts").alias("total_checkouts"))
-    )
-    cols = ["period_kind", "period", "material_group", "label", "total_checkouts", "share", "kept_pct"]
-    year_mix = kept_mix(by_year, "checkout_year", min_share, labels).select(
-        F.lit("year").alias("period_kind"), F.col("checkout_year").alias("period"), *cols[2:]
+    group = bucket("material_type", keep, presets.TREND_OTHER).alias("material_group")
+    rows = _in_years(counted(export), years).select("checkout_year", "checkout_month", group, "checkouts_n")
+    both = rows.groupingSets(
+        [["checkout_year", "material_group"], ["checkout_month", "material_group"]],
+        "checkout_year", "checkout_month", "material_group",
+    ).agg(F.grouping_id().alias("gid"), F.sum("checkouts_n").alias("total_checkouts"))
+    is_year = F.col("gid") == 2
+    periods = both.where(is_year | F.col("checkout_month").between(1, 12)).select(
+        F.when(is_year, F.lit("year")).otherwise(F.lit("month")).alias("period_kind"),
+        F.when(is_year, F.col("checkout_year")).otherwise(F.col("checkout_month")).alias("period"),
+        "material_group",
+        "total_checkouts",
     )
-    month_mix = kept_mix(by_month, "checkout_month", min_share, labels).select(
-        F.lit("month").alias("period_kind"), F.col("checkout_month").alias("period"), *cols[2:]
+    return kept_mix(periods, ["period_kind", "period"], min_share, labels).select(
+        "period_kind", "period", "material_group", "label", "total_checkouts", "share", "kept_pct"
     )
-    return year_mix.unionByName(month_mix)
 
 
 def material_mix_report(export: DataFrame, **params) -> dict[str, DataFrame]:

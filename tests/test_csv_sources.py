@@ -117,3 +117,17 @@ def test_ingest_splits_and_reruns_replace(spark, scratch, reruns):
     assert result["clean"].count() == 17
     assert sorted(r.checkouts_raw for r in result["quarantine"].collect()) == ["12.5", "n/a"]
     assert stored_outcomes(spark, out)["clean"].count() == 17
+
+
+def test_analyses_accept_the_ingested_table(spark, scratch):
+    from circstat.plans import trends
+
+    parts = [_write(os.path.join(scratch, "in"), "part_aa", [HEADER] + GOLDEN)]
+    out = ingest_checkout_exports(spark, parts, os.path.join(scratch, "out"))
+    clean = out["clean"]
+    assert "checkouts_n" in clean.columns and "checkouts" not in clean.columns
+    got = {(r.checkout_year, r.material_group): r.total_checkouts for r in trends.material_by_year(clean).collect()}
+    raw = read_checkout_exports(spark, parts).drop("_corrupt_record")
+    want = {(r.checkout_year, r.material_group): r.total_checkouts for r in trends.material_by_year(raw).collect()}
+    assert got == want
+    assert got[(2005, "BOOK")] == 1285 and got[(2025, "EBOOK")] == 700
