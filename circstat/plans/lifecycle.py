@@ -1,15 +1,19 @@
-"""How formats rise and fade, and where branch stock meets demand."""
+"""How formats rise and fade, when works go digital, how releases revise
+earlier months, and where branch stock meets demand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from circstat.functions.counts import counted
+from circstat.functions.counts import counted, parsed_count
+from circstat.functions.periods import month_start
+from circstat.functions.text import is_placeholder, work_key
 from circstat.plans._sql import PARSED_EXPORT
 from circstat.plans.events import dedupe_item_events
 from circstat.plans.holdings import dedupe_inventory
-from circstat.sources.tables import collection_inventory, item_checkouts, monthly_checkouts
+from circstat.plans.works import work_key_sql
+from circstat.sources.tables import RECORD_COLUMNS, collection_inventory, item_checkouts, monthly_checkouts
 
 
 def format_lifecycle(export: DataFrame) -> DataFrame:
@@ -83,6 +87,70 @@ def branch_collection_balance(inventory: DataFrame, events: DataFrame, lookback_
     )
 
 
+def release_revisions_by_month(export: DataFrame) -> DataFrame:
+    """Per release month, how many released rows revise an earlier version and by how much.
+
+    Versions of a record (all columns but the count and release time) are
+    ordered by release time, then parsed count, then count text. A version
+    whose count text differs from the previous one is a revision; its change
+    is the parsed difference. Exact repeats are collapsed first, so the
+    per-record window holds distinct versions only.
+    ``n_late_rows`` counts rows released after the month following their
+    checkout month.
+    """
+    versions = export.groupBy(*RECORD_COLUMNS, "published_at", "checkouts").agg(F.count("*").alias("copies"))
+    order = [F.col("published_at"), parsed_count("checkouts"), F.col("checkouts")]
+    w = Window.partitionBy(*RECORD_COLUMNS).orderBy(*order)
+    prev_text = F.lag("checkouts").over(w)
+    seq = F.row_number().over(w)
+    marked = versions.select(
+        "published_at",
+        "checkout_year",
+        "checkout_month",
+        "copies",
+        (seq > 1).alias("later"),
+        ((seq > 1) & ~F.col("checkouts").eqNullSafe(prev_text)).alias("revised"),
+        (parsed_count("checkouts") - parsed_count(prev_text)).alias("delta"),
+    )
+    release = (F.year("published_at") * 100 + F.month("published_at")).cast("int")
+    valid = F.col("checkout_year").isNotNull() & F.col("checkout_month").between(1, 12)
+    due = F.when(valid, F.add_months(month_start("checkout_year", "checkout_month"), 2))
+    late = F.coalesce(F.col("published_at") >= due, F.lit(False))
+    return marked.groupBy(release.alias("release_period")).agg(
+        F.sum("copies").cast("bigint").alias("n_rows"),
+        F.count(F.when(F.col("revised"), 1)).alias("n_revisions"),
+        F.coalesce(F.sum(F.when(F.col("revised"), F.col("delta"))), F.lit(0)).cast("bigint").alias("net_change"),
+        F.coalesce(F.sum(F.when(late, F.col("copies"))), F.lit(0)).cast("bigint").alias("n_late_rows"),
+    )
+
+
+def digital_takeover_by_work(export: DataFrame) -> DataFrame:
+    """Per work, physical and digital checkouts and the first year digital exceeded physical.
+
+    Works are title spellings sharing a work key. Rows are aggregated per
+    (spelling, year) before the key is computed, then per (work, year).
+    """
+    rows = counted(export).where(F.col("title").isNotNull() & ~is_placeholder("title"))
+    digital = F.col("usage_class") == F.lit("Digital")
+    physical = F.col("usage_class") == F.lit("Physical")
+    per_title = rows.groupBy("title", "checkout_year").agg(
+        F.coalesce(F.sum(F.when(digital, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("d"),
+        F.coalesce(F.sum(F.when(physical, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("p"),
+    )
+    per_year = (
+        per_title.withColumn("work", work_key("title"))
+        .where(F.col("work").isNotNull())
+        .groupBy("work", "checkout_year")
+        .agg(F.sum("d").alias("d"), F.sum("p").alias("p"))
+    )
+    return per_year.groupBy("work").agg(
+        F.min("checkout_year").alias("first_year"),
+        F.min(F.when(F.col("d") > F.col("p"), F.col("checkout_year"))).alias("digital_lead_year"),
+        F.sum("p").cast("bigint").alias("physical_checkouts"),
+        F.sum("d").cast("bigint").alias("digital_checkouts"),
+    )
+
+
 # --- jobs over a data folder -------------------------------------------------
 
 
@@ -90,6 +158,14 @@ def format_lifecycle_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     return format_lifecycle(monthly_checkouts(spark, tables_dir))
 
 
+def release_revisions_by_month_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return release_revisions_by_month(monthly_checkouts(spark, tables_dir))
+
+
+def digital_takeover_by_work_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return digital_takeover_by_work(monthly_checkouts(spark, tables_dir))
+
+
 def branch_collection_balance_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return branch_collection_balance(collection_inventory(spark, tables_dir), item_checkouts(spark, tables_dir))
 
@@ -127,3 +203,41 @@ SELECT COALESCE(c.branch, e.branch) AS branch, COALESCE(c.item_type, e.item_type
        CASE WHEN c.copies <> 0 THEN COALESCE(e.checkouts, 0) / c.copies END AS checkouts_per_copy
 FROM c FULL OUTER JOIN e ON c.branch = e.branch AND c.item_type = e.item_type
 """
+
+_RECORD = ", ".join(RECORD_COLUMNS)
+
+RELEASE_REVISIONS_BY_MONTH_SQL = f"""
+WITH v AS (
+  SELECT {_RECORD}, published_at, checkouts, COUNT(*) AS copies FROM monthly_checkouts
+  GROUP BY ALL
+), p AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(replace(checkouts, ',', ''), ' '), '[+-]?[0-9]+')
+                 THEN TRY_CAST(trim(replace(checkouts, ',', ''), ' ') AS INTEGER) END AS n
+  FROM v
+), o AS (
+  SELECT *, ROW_NUMBER() OVER w AS seq, LAG(checkouts) OVER w AS prev_text, LAG(n) OVER w AS prev_n
+  FROM p
+  WINDOW w AS (PARTITION BY {_RECORD} ORDER BY published_at, n NULLS FIRST, checkouts NULLS FIRST)
+)
+SELECT CAST(year(published_at) * 100 + month(published_at) AS INTEGER) AS release_period,
+       CAST(SUM(copies) AS BIGINT) AS n_rows,
+       COUNT(*) FILTER (WHERE seq > 1 AND checkouts IS DISTINCT FROM prev_text) AS n_revisions,
+       CAST(COALESCE(SUM(n - prev_n) FILTER (WHERE seq > 1 AND checkouts IS DISTINCT FROM prev_text), 0) AS BIGINT)
+         AS net_change,
+       CAST(COALESCE(SUM(copies) FILTER (WHERE published_at >= CASE WHEN checkout_month BETWEEN 1 AND 12
+            THEN make_date(checkout_year, checkout_month, 1) + INTERVAL 2 MONTH END), 0) AS BIGINT) AS n_late_rows
+FROM o GROUP BY 1
+"""
+
+DIGITAL_TAKEOVER_BY_WORK_SQL = f"""
+WITH {PARSED_EXPORT}, w AS (
+  SELECT {work_key_sql("title")} AS work, checkout_year,
+         COALESCE(SUM(n) FILTER (WHERE usage_class = 'Digital'), 0) AS d,
+         COALESCE(SUM(n) FILTER (WHERE usage_class = 'Physical'), 0) AS p
+  FROM parsed WHERE title IS NOT NULL AND title <> '<Unknown Title>' AND NOT starts_with(title, 'Uncataloged')
+  GROUP BY 1, 2
+)
+SELECT work, MIN(checkout_year) AS first_year, MIN(checkout_year) FILTER (WHERE d > p) AS digital_lead_year,
+       CAST(SUM(p) AS BIGINT) AS physical_checkouts, CAST(SUM(d) AS BIGINT) AS digital_checkouts
+FROM w WHERE work IS NOT NULL GROUP BY 1
+"""

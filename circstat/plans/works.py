@@ -134,7 +134,8 @@ def reconcile_events_with_export_from_tables(spark: SparkSession, tables_dir: st
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 
-def _work_key_sql(col: str) -> str:
+def work_key_sql(col: str) -> str:
+    """The work key of a text column, as a DuckDB expression."""
     t = f"lower({col})"
     t = f"regexp_replace({t}, ' / .*$', '')"
     t = f"regexp_replace({t}, '[(\\[][^)\\]]*[)\\]]', ' ', 'g')"
@@ -155,11 +156,11 @@ _PARSED = """parsed AS (
 
 WORK_LEVEL_TOTALS_SQL = f"""
 WITH {_PARSED}, w AS (
-  SELECT {_work_key_sql("title")} AS work, title, material_type, n FROM parsed
+  SELECT {work_key_sql("title")} AS work, title, material_type, n FROM parsed
   WHERE title IS NOT NULL AND title <> '<Unknown Title>' AND NOT starts_with(title, 'Uncataloged')
 ), t AS (SELECT work, title, COALESCE(SUM(n), 0) AS t FROM w WHERE work IS NOT NULL GROUP BY 1, 2),
 top AS (SELECT work, arg_max(title, (t, title)) AS top_title, COUNT(*) AS n_spellings FROM t GROUP BY 1),
-rec AS (SELECT {_work_key_sql("title")} AS work, COUNT(*) AS n_records FROM catalog_titles GROUP BY 1)
+rec AS (SELECT {work_key_sql("title")} AS work, COUNT(*) AS n_records FROM catalog_titles GROUP BY 1)
 SELECT w.work, top.top_title, CAST(SUM(n) AS BIGINT) AS total_checkouts, COUNT(*) AS n_rows,
        top.n_spellings, COUNT(DISTINCT material_type) AS n_formats, COALESCE(rec.n_records, 0) AS n_records
 FROM w JOIN top USING (work) LEFT JOIN rec USING (work)
@@ -170,12 +171,12 @@ GROUP BY w.work, top.top_title, top.n_spellings, rec.n_records
 RECONCILE_EVENTS_WITH_EXPORT_SQL = f"""
 WITH {_PARSED},
 ev AS (
-  SELECT {_work_key_sql("c.title")} AS work_key, CAST(year(e.checkout_at) AS INTEGER) AS checkout_year,
+  SELECT {work_key_sql("c.title")} AS work_key, CAST(year(e.checkout_at) AS INTEGER) AS checkout_year,
          CAST(month(e.checkout_at) AS INTEGER) AS checkout_month, COUNT(*) AS event_checkouts
   FROM (SELECT DISTINCT * FROM item_checkouts) e LEFT JOIN catalog_titles c USING (bib_id)
   GROUP BY 1, 2, 3
 ), ex AS (
-  SELECT {_work_key_sql("title")} AS work_key, checkout_year, checkout_month,
+  SELECT {work_key_sql("title")} AS work_key, checkout_year, checkout_month,
          CAST(COALESCE(SUM(n), 0) AS BIGINT) AS export_checkouts
   FROM parsed WHERE usage_class = 'Physical' AND checkout_year IS NOT NULL AND checkout_month BETWEEN 1 AND 12
   GROUP BY 1, 2, 3
