@@ -104,7 +104,7 @@ def merge_into(
     path: str,
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame] | None,
-    files_per_partition: int = 4,
+    files_per_partition: int = 1,
 ) -> DataFrame:
     """Merge ``updates`` into the stored table at ``path`` and return its current rows.
 
@@ -113,8 +113,9 @@ def merge_into(
     Only partitions named by the updates are read and written; the list of
     touched partition values is bounded by the partitioning, not the data.
     The partition column should hold integers, dates or plain codes. Rows
-    of one partition are spread over ``files_per_partition`` writers by a
-    hash of the row, so a large partition is not written by a single task.
+    of one partition can be spread over ``files_per_partition`` writers by
+    a hash of the row; the default of one suits partitions sized to about a
+    gigabyte, which is what bucketed partition columns aim for.
     """
     checkpoint_root(spark)
     schema = updates.schema
