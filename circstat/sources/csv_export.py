@@ -100,16 +100,28 @@ def read_checkout_exports(
 def infer_export_schema(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each column's inferred type as rows: ordinal, name, data_type.
 
-    Inference is a distributed pass over the parts (each with a header);
-    the reported names are Spark's simple type names.
+    Inference is a distributed pass over the parts (each with a header). A
+    column gets the narrowest of int, bigint, double, timestamp and string
+    that all its non-empty values fit: dates are read as timestamps, and
+    columns Spark would call boolean are reported as text.
     """
     inferred = (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
+        .option("preferDate", "false")
         .option("quote", '"')
         .option("escape", '"')
         .csv(list(paths))
         .schema
     )
-    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(inferred.fields, start=1)]
+    rows = [(i, f.name, _reported_type(f.dataType)) for i, f in enumerate(inferred.fields, start=1)]
     return spark.createDataFrame(rows, "ordinal int, name string, data_type string")
+
+
+def _reported_type(data_type) -> str:
+    name = data_type.simpleString()
+    if name.startswith("decimal"):
+        return "double"
+    if name == "boolean":
+        return "string"
+    return name

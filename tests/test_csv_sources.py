@@ -131,3 +131,12 @@ def test_analyses_accept_the_ingested_table(spark, scratch):
     want = {(r.checkout_year, r.material_group): r.total_checkouts for r in trends.material_by_year(raw).collect()}
     assert got == want
     assert got[(2005, "BOOK")] == 1285 and got[(2025, "EBOOK")] == 700
+
+
+def test_infer_schema_type_set(spark, scratch):
+    # Made-up columns: whole numbers, large numbers, decimals, dates, flags and text.
+    lines = ["a,b,c,d,e,f", "1,3000000000,1.5,2020-01-02,true,x", "2,4,2,2021-03-04,false,y"]
+    got = [r.data_type for r in infer_export_schema(spark, [_write(scratch, "p", lines)]).orderBy("ordinal").collect()]
+    assert got[:3] == ["int", "bigint", "double"]
+    assert got[3].startswith("timestamp")
+    assert got[4:] == ["string", "string"]
