@@ -98,9 +98,10 @@ def release_revisions_by_month(export: DataFrame) -> DataFrame:
     ``n_late_rows`` counts rows released after the month following their
     checkout month.
     """
-    versions = export.groupBy(*RECORD_COLUMNS, "published_at", "checkouts").agg(F.count("*").alias("copies"))
+    lead = F.xxhash64(*[F.col(c) for c in RECORD_COLUMNS]).alias("_key_hash")
+    versions = export.groupBy(lead, *RECORD_COLUMNS, "published_at", "checkouts").agg(F.count("*").alias("copies"))
     order = [F.col("published_at"), parsed_count("checkouts"), F.col("checkouts")]
-    w = Window.partitionBy(*RECORD_COLUMNS).orderBy(*order)
+    w = Window.partitionBy("_key_hash", *RECORD_COLUMNS).orderBy(*order)
     prev_text = F.lag("checkouts").over(w)
     seq = F.row_number().over(w)
     marked = versions.select(
@@ -128,20 +129,23 @@ def digital_takeover_by_work(export: DataFrame) -> DataFrame:
     """Per work, physical and digital checkouts and the first year digital exceeded physical.
 
     Works are title spellings sharing a work key. Rows are aggregated per
-    (spelling, year) before the key is computed, then per (work, year).
+    (spelling, year), each spelling's years are gathered into one row so the
+    key is computed once per spelling, then totals are summed per (work, year).
     """
     rows = counted(export).where(F.col("title").isNotNull() & ~is_placeholder("title"))
     digital = F.col("usage_class") == F.lit("Digital")
     physical = F.col("usage_class") == F.lit("Physical")
-    per_title = rows.groupBy("title", "checkout_year").agg(
+    per_title_year = rows.groupBy("title", "checkout_year").agg(
         F.coalesce(F.sum(F.when(digital, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("d"),
         F.coalesce(F.sum(F.when(physical, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("p"),
     )
+    # One row per title with its years (bounded by the calendar): the work key is computed once per title.
+    per_title = per_title_year.groupBy("title").agg(F.collect_list(F.struct("checkout_year", "d", "p")).alias("ys"))
     per_year = (
-        per_title.withColumn("work", work_key("title"))
+        per_title.select(work_key("title").alias("work"), F.explode("ys").alias("y"))
         .where(F.col("work").isNotNull())
-        .groupBy("work", "checkout_year")
-        .agg(F.sum("d").alias("d"), F.sum("p").alias("p"))
+        .groupBy("work", F.col("y.checkout_year").alias("checkout_year"))
+        .agg(F.sum("y.d").alias("d"), F.sum("y.p").alias("p"))
     )
     return per_year.groupBy("work").agg(
         F.min("checkout_year").alias("first_year"),

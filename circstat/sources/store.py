@@ -157,13 +157,16 @@ def keep_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataF
     """A resolve rule: per key, the row with the greatest ``order`` struct.
 
     Expressed as a max over a struct, so Spark aggregates partially on the
-    map side and a hot key never gathers its rows in one task.
+    map side and a hot key never gathers its rows in one task. A 64-bit hash
+    of the key leads the grouping, so the sort behind the aggregate compares
+    longs first and wide text keys only on hash ties.
     """
 
     def resolve(df: DataFrame) -> DataFrame:
         others = [c for c in df.columns if c not in keys]
         best = F.max(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in others])).alias("best")
-        out = df.groupBy(*keys).agg(best)
+        lead = F.xxhash64(*[F.col(k) for k in keys]).alias("_key_hash")
+        out = df.groupBy(lead, *keys).agg(best)
         return out.select(*keys, *[F.col(f"best.v_{c}").alias(c) for c in others])
 
     return resolve
