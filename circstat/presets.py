@@ -1,7 +1,6 @@
 """Default parameters of the analyses.
 
-These are the choices of the original circulation study and keep their
-meaning as keyword defaults; every analysis accepts its own values instead.
+Every analysis takes these as keyword defaults and accepts other values.
 """
 
 from __future__ import annotations
