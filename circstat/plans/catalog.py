@@ -43,6 +43,43 @@ def subject_totals(export: DataFrame) -> DataFrame:
     )
 
 
+def subject_trend_by_year(export: DataFrame, k: int = 20) -> DataFrame:
+    """Yearly checkouts of the ``k`` most borrowed subject headings, with their share of each year.
+
+    Headings are ranked by their total over all years (ties by heading);
+    ``year_share`` is the heading's checkouts in a year over all checkouts
+    of that year, so shares of different headings can overlap. Rows are
+    aggregated per (heading list, year) before the lists are split.
+    """
+    rows = counted(export).where(F.col("checkout_year").isNotNull())
+    year_totals = rows.groupBy("checkout_year").agg(F.sum("checkouts_n").alias("year_total"))
+    per_list = rows.where(F.col("subjects").isNotNull()).groupBy("subjects", "checkout_year").agg(
+        F.sum("checkouts_n").alias("t")
+    )
+    per_subject_year = (
+        per_list.select(F.explode(split_list("subjects")).alias("subject"), "checkout_year", "t")
+        .groupBy("subject", "checkout_year")
+        .agg(F.sum("t").alias("total_checkouts"))
+    )
+    top = (
+        per_subject_year.groupBy("subject")
+        .agg(F.sum("total_checkouts").alias("overall"))
+        .orderBy(F.col("overall").desc_nulls_last(), F.col("subject").asc())
+        .limit(k)
+        .select("subject")
+    )
+    return (
+        per_subject_year.join(top, "subject", "left_semi")
+        .join(year_totals, "checkout_year")
+        .select(
+            "subject",
+            "checkout_year",
+            "total_checkouts",
+            F.try_divide(F.col("total_checkouts").cast("double"), F.col("year_total")).alias("year_share"),
+        )
+    )
+
+
 def _catalog_pieces(catalog: DataFrame) -> DataFrame:
     return catalog.select("bib_id", F.explode(split_list("isbn")).alias("piece")).distinct()
 
@@ -131,6 +168,10 @@ def subject_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return subject_totals(monthly_checkouts(spark, tables_dir))
 
 
+def subject_trend_by_year_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subject_trend_by_year(monthly_checkouts(spark, tables_dir))
+
+
 def catalog_match_rate_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_match_rate(monthly_checkouts(spark, tables_dir), catalog_titles(spark, tables_dir))
 
@@ -207,3 +248,18 @@ SELECT CAST(floor(py / 10) * 10 AS INTEGER) AS decade, CAST(SUM(n) AS BIGINT) AS
                  / SUM(n) FILTER (WHERE checkout_year IS NOT NULL AND py IS NOT NULL) END AS avg_age
 FROM y GROUP BY 1
 """
+
+SUBJECT_TREND_BY_YEAR_SQL = f"""
+WITH {PARSED_EXPORT}, y AS (
+  SELECT checkout_year, SUM(n) AS year_total FROM parsed WHERE checkout_year IS NOT NULL GROUP BY 1
+), e AS (
+  SELECT checkout_year, n, UNNEST({_PIECES.format(c="subjects")}) AS subject
+  FROM parsed WHERE checkout_year IS NOT NULL AND subjects IS NOT NULL
+), sy AS (SELECT subject, checkout_year, SUM(n) AS total FROM e GROUP BY 1, 2),
+top AS (
+  SELECT subject FROM sy GROUP BY 1 ORDER BY SUM(total) DESC NULLS LAST, subject ASC LIMIT 20
+)
+SELECT sy.subject, sy.checkout_year, CAST(sy.total AS BIGINT) AS total_checkouts,
+       CASE WHEN y.year_total <> 0 THEN sy.total / y.year_total END AS year_share
+FROM sy JOIN top USING (subject) JOIN y USING (checkout_year)
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("catalog_record_checkouts", catalog.catalog_record_checkouts_from_tables, catalog.CATALOG_RECORD_CHECKOUTS_SQL),
     ("checkouts_by_publication_decade", catalog.checkouts_by_publication_decade_from_tables,
      catalog.CHECKOUTS_BY_PUBLICATION_DECADE_SQL),
+    ("subject_trend_by_year", catalog.subject_trend_by_year_from_tables, catalog.SUBJECT_TREND_BY_YEAR_SQL),
 ]
 
 
