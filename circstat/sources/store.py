@@ -105,11 +105,13 @@ def merge_into(
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame] | None,
     files_per_partition: int = 1,
-) -> DataFrame:
+    return_table: bool = True,
+) -> DataFrame | None:
     """Merge ``updates`` into the stored table at ``path`` and return its current rows.
 
     ``resolve`` turns old-plus-new rows into the rows to keep (one per key);
     ``None`` makes the updates the whole new content of their partitions.
+    ``return_table=False`` skips building the returned view (for batch loops).
     Only partitions named by the updates are read and written; the list of
     touched partition values is bounded by the partitioning, not the data.
     The partition column should hold integers, dates or plain codes. Rows
@@ -141,16 +143,20 @@ def merge_into(
         )
         entries = spark.createDataFrame([(p, version) for p in touched], "part string, version bigint")
         entries.coalesce(1).write.mode("append").parquet(f"{path}/_manifest")
+    if not return_table:
+        return None
     current = read_current(spark, path, partition_col, schema)
     return current if current is not None else updates.limit(0)
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> DataFrame:
+def replace_partitions(
+    spark: SparkSession, rows: DataFrame, path: str, partition_col: str, return_table: bool = True
+) -> DataFrame | None:
     """Make ``rows`` the whole content of the partitions they touch, and return the table.
 
     Used for derived tables whose touched partitions are recomputed in full.
     """
-    return merge_into(spark, rows, path, partition_col, None)
+    return merge_into(spark, rows, path, partition_col, None, return_table=return_table)
 
 
 def keep_latest(keys: Sequence[str], order: Sequence[Column]) -> Callable[[DataFrame], DataFrame]:

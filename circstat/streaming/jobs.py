@@ -74,7 +74,7 @@ def incremental_export_load(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_current_versions(spark, batch, table, buckets)
+        merge_current_versions(spark, batch, table, buckets, return_table=False)
 
     stream = _file_stream(spark, source, export_schema(), max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -159,7 +159,7 @@ def event_stream_monthly_rollup(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*EVENT_COLUMNS).withColumn("period", _period("checkout_at"))
-        merge_into(spark, rows, events_table, "period", resolve)
+        merge_into(spark, rows, events_table, "period", resolve, return_table=False)
         touched = [r[0] for r in rows.select("period").distinct().collect()]
         stored = read_current(spark, events_table, "period", rows.schema)
         month_events = stored.where(F.col("period").isin(touched))
@@ -173,7 +173,7 @@ def event_stream_monthly_rollup(
             F.count_distinct("item_barcode").alias("n_items"),
             F.count_distinct("branch").alias("n_branches"),
         )
-        replace_partitions(spark, rollup, rollup_table, "period")
+        replace_partitions(spark, rollup, rollup_table, "period", return_table=False)
 
     stream = _file_stream(spark, source, event_schema(), max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -228,7 +228,7 @@ def streaming_branch_hourly_counts(
         rows = batch.withColumn("batch", F.lit(batch_id).cast("bigint")).withColumn(
             "period", _period("window_start")
         )
-        merge_into(spark, rows, table, "period", resolve)
+        merge_into(spark, rows, table, "period", resolve, return_table=False)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
