@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from circstat.functions.counts import counted
 from circstat.functions.text import publication_year, split_list
 from circstat.operators.graph import connected_components, star_edges
+from circstat.operators.ranking import top_k
 from circstat.plans._sql import PARSED_EXPORT
 from circstat.sources.tables import catalog_titles, monthly_checkouts
 
@@ -61,13 +62,8 @@ def subject_trend_by_year(export: DataFrame, k: int = 20) -> DataFrame:
         .groupBy("subject", "checkout_year")
         .agg(F.sum("t").alias("total_checkouts"))
     )
-    top = (
-        per_subject_year.groupBy("subject")
-        .agg(F.sum("total_checkouts").alias("overall"))
-        .orderBy(F.col("overall").desc_nulls_last(), F.col("subject").asc())
-        .limit(k)
-        .select("subject")
-    )
+    overall = per_subject_year.groupBy("subject").agg(F.sum("total_checkouts").alias("overall"))
+    top = top_k(overall, [F.col("overall").desc_nulls_last(), F.col("subject").asc()], k).select("subject")
     return (
         per_subject_year.join(top, "subject", "left_semi")
         .join(year_totals, "checkout_year")

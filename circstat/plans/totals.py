@@ -18,6 +18,7 @@ from circstat import presets
 from circstat.functions.categories import bucket, thousands_label
 from circstat.functions.counts import counted
 from circstat.functions.text import is_placeholder
+from circstat.operators.ranking import top_k, top_k_per_group
 from circstat.plans._sql import PARSED_EXPORT, PLACEHOLDER
 from circstat.sources.tables import material_codes, monthly_checkouts
 
@@ -94,28 +95,20 @@ def top_titles(export: DataFrame, material: str = presets.PROFILE_MATERIAL, k: i
         .groupBy("title")
         .agg(F.sum("checkouts_n").alias("total_checkouts"))
     )
-    order = _rank_order("total_checkouts", "title")
-    top = totals.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"), "title", "total_checkouts"
-    )
+    return top_k(totals, _rank_order("total_checkouts", "title"), k).select("rank", "title", "total_checkouts")
 
 
 def top_titles_by_year(export: DataFrame, k: int = 10) -> DataFrame:
     """The k most borrowed titles for each (year, format), for year-end lists.
 
-    The rank filter lets Spark insert a per-partition group limit before the
-    window's shuffle, so only k candidates per group and partition move.
+    The per-group top-k limits candidates before the shuffle (see
+    :mod:`circstat.operators.ranking`).
     """
     totals = counted(export).groupBy("checkout_year", "material_type", "title").agg(
         F.sum("checkouts_n").alias("total_checkouts")
     )
-    w = Window.partitionBy("checkout_year", "material_type").orderBy(*_rank_order("total_checkouts", "title"))
-    return (
-        totals.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("checkout_year", "material_type", "rank", "title", "total_checkouts")
-    )
+    ranked = top_k_per_group(totals, ["checkout_year", "material_type"], _rank_order("total_checkouts", "title"), k)
+    return ranked.select("checkout_year", "material_type", "rank", "title", "total_checkouts")
 
 
 def top_creators(export: DataFrame, k: int = 20) -> DataFrame:
@@ -129,11 +122,8 @@ def top_creators(export: DataFrame, k: int = 20) -> DataFrame:
     per_creator = per_title.groupBy("creator").agg(
         F.sum("t").alias("total_checkouts"), F.count("title").alias("n_titles")
     )
-    order = _rank_order("total_checkouts", "creator")
-    top = per_creator.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).alias("rank"), "creator", "total_checkouts", "n_titles"
-    )
+    ranked = top_k(per_creator, _rank_order("total_checkouts", "creator"), k)
+    return ranked.select("rank", "creator", "total_checkouts", "n_titles")
 
 
 def grouping_sets_totals(export: DataFrame) -> DataFrame:

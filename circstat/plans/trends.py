@@ -18,6 +18,7 @@ from circstat import presets
 from circstat.functions.categories import bucket, month_name
 from circstat.functions.counts import counted
 from circstat.functions.periods import index_month, index_year, month_index, valid_month
+from circstat.operators.calendar import month_span, month_span_per_group
 from circstat.operators.shares import kept_mix
 from circstat.plans._sql import PARSED_EXPORT, TREND_BUCKET, TREND_LABEL
 from circstat.sources.tables import monthly_checkouts
@@ -190,10 +191,7 @@ def monthly_total_series(export: DataFrame) -> DataFrame:
         F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("total_checkouts"),
         F.count("*").alias("n_rows"),
     )
-    calendar = per_month.agg(F.min("idx").alias("lo"), F.max("idx").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("idx")
-    )
-    return calendar.join(per_month, "idx", "left").select(
+    return month_span(per_month).join(per_month, "idx", "left").select(
         index_year("idx").alias("checkout_year"),
         index_month("idx").alias("checkout_month"),
         F.coalesce("total_checkouts", F.lit(0)).cast("bigint").alias("total_checkouts"),
@@ -207,15 +205,7 @@ def material_moving_average(export: DataFrame, keep=presets.TREND_TYPES) -> Data
         bucket("material_type", keep, presets.TREND_OTHER).alias("material_group"),
         month_index("checkout_year", "checkout_month").alias("idx"),
     ).agg(F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("total_checkouts"))
-    # Global span over the aggregate (buckets x months rows), then one calendar per bucket.
-    everything = Window.partitionBy()
-    spans = (
-        per_month.withColumn("lo", F.min("idx").over(everything))
-        .withColumn("hi", F.max("idx").over(everything))
-        .groupBy("material_group")
-        .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
-    )
-    grid = spans.select("material_group", F.explode(F.sequence("lo", "hi")).alias("idx"))
+    grid = month_span_per_group(per_month, "material_group")
     filled = grid.join(per_month, ["material_group", "idx"], "left").withColumn(
         "total_checkouts", F.coalesce("total_checkouts", F.lit(0)).cast("bigint")
     )
