@@ -35,18 +35,22 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node of ``nodes`` (column ``node``) with its component's smallest node.
 
-    ``edges`` has columns ``src`` and ``dst``; direction is ignored. Raises if
+    ``edges`` has columns ``src`` and ``dst`` naming nodes of ``nodes``;
+    direction is ignored. Raises if
     the labels have not settled after ``max_rounds`` rounds rather than
     returning a partial answer.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
             F.col("src").alias("node"), F.col("offer").alias("label")
         )
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        best_offer = offered.groupBy("node").agg(F.min("label").alias("offer"))
+        lowest = labels.join(best_offer, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+        )
         jumped = (
             lowest.alias("a")
             .join(lowest.alias("b"), F.col("a.label") == F.col("b.node"))
