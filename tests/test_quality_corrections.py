@@ -33,8 +33,8 @@ def test_parse_examples(spark):
 
     # Made-up count texts covering the accepted and refused forms.
     texts = ["1,234", " 12 ", "+7", "-3", "1,2,3", "2,147,483,647", "12.5", "1 200", "n/a", "",
-             "99,999,999,999", "\t5", "1e3", None]
-    want = [1234, 12, 7, -3, 123, 2147483647, None, None, None, None, None, None, None, None]
+             "99,999,999,999", "\t5", "1e3", "1_000", None]
+    want = [1234, 12, 7, -3, 123, 2147483647, None, None, None, None, None, None, None, None, None]
     df = spark.createDataFrame([(t,) for t in texts], "checkouts string")
     got = [r[0] for r in df.select(parsed_count("checkouts")).collect()]
     assert got == want
