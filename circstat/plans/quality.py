@@ -9,6 +9,7 @@ from circstat.functions.counts import counted, is_bad_count, parse_counts
 from circstat.functions.periods import micros_between, next_month_start, valid_month
 from circstat.functions.text import is_placeholder
 from circstat.plans._sql import PARSED_EXPORT, PLACEHOLDER
+from circstat.sources.store import job_folder, read_latest_run, write_run
 from circstat.sources.tables import EXPORT_COLUMNS, monthly_checkouts
 
 MICROS_PER_DAY = 86_400_000_000
@@ -24,6 +25,19 @@ def quarantine_bad_counts(export: DataFrame) -> DataFrame:
     return export.select(*EXPORT_COLUMNS).where(is_bad_count("checkouts"))
 
 
+def store_with_quarantine(spark: SparkSession, export: DataFrame, out_dir: str) -> DataFrame:
+    """Store the export as clean and quarantined rows side by side; return the quarantined ones.
+
+    One pass writes a new run under ``out_dir`` partitioned by ``status``
+    (``clean`` or ``quarantine``); readers see the latest run only, and
+    earlier runs are left untouched.
+    """
+    status = F.when(is_bad_count("checkouts"), F.lit("quarantine")).otherwise(F.lit("clean"))
+    write_run(spark, export.select(*EXPORT_COLUMNS).withColumn("status", status), out_dir, ["status"])
+    stored = read_latest_run(spark, out_dir)
+    return stored.where(F.col("status") == "quarantine").select(*EXPORT_COLUMNS)
+
+
 # Validation rules in report order, each a predicate over one export row.
 def _rules():
     n = F.col("checkouts_n")
@@ -101,7 +115,8 @@ def parse_checkout_counts_from_tables(spark: SparkSession, tables_dir: str) -> D
 
 
 def quarantine_bad_counts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_bad_counts(monthly_checkouts(spark, tables_dir))
+    store = job_folder(spark, "quarantine", tables_dir)
+    return store_with_quarantine(spark, monthly_checkouts(spark, tables_dir), store)
 
 
 def validate_checkout_export_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,3 +82,15 @@ def test_apply_corrections_with_buckets_in_three_batches(spark, odd_dir, scratch
         spark, export.where(F.col("published_at") >= cuts[1]), store, buckets=4
     )
     assert_same(final, duck(odd_dir, corrections.APPLY_CHECKOUT_CORRECTIONS_SQL))
+
+
+def test_quarantine_is_stored_beside_clean_rows(spark, odd_dir, scratch):
+    from circstat.sources.store import read_latest_run
+
+    export = monthly_checkouts(spark, odd_dir)
+    out = f"{scratch}/split"
+    got = quality.store_with_quarantine(spark, export, out)
+    assert_same(got, duck(odd_dir, quality.QUARANTINE_BAD_COUNTS_SQL))
+    stored = read_latest_run(spark, out)
+    assert stored.count() == export.count()
+    assert stored.where(F.col("status") == "clean").count() == export.count() - got.count()
