@@ -49,15 +49,21 @@ def material_type_count(export: DataFrame) -> DataFrame:
     return export.select("material_type").distinct().agg(F.count("*").alias("n_types"))
 
 
-def column_profile(export: DataFrame) -> DataFrame:
+def column_profile(export: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Nulls, distinct values and text lengths for every column, one row each.
 
-    Nulls and lengths come from one global aggregate. Distinct counts unpivot
-    the columns into (ordinal, value) pairs and deduplicate them with a
-    partial aggregation, which avoids one distinct-aggregate expansion per
-    column and spreads every column's values over all reducers.
+    Nulls and lengths come from one global aggregate. Exact distinct counts
+    unpivot the columns into (ordinal, value) pairs and deduplicate them
+    with a partial aggregation, which avoids one distinct-aggregate
+    expansion per column and spreads every column's values over all
+    reducers. With ``approximate=True`` the distinct counts are HyperLogLog
+    estimates (relative error ``rsd``) computed in the same single pass, so
+    no column values are shuffled at all: the choice for very large
+    deliveries when exact counts are not needed.
     """
     fields = export.schema.fields
+    if approximate:
+        return _column_profile_approximate(export, rsd)
     stats = []
     for i, f in enumerate(fields, start=1):
         is_text = isinstance(f.dataType, StringType)
@@ -101,6 +107,28 @@ def column_profile(export: DataFrame) -> DataFrame:
     )
 
 
+def _column_profile_approximate(export: DataFrame, rsd: float) -> DataFrame:
+    cells = []
+    for i, f in enumerate(export.schema.fields, start=1):
+        is_text = isinstance(f.dataType, StringType)
+        length = F.char_length(F.col(f.name)) if is_text else F.lit(None).cast("int")
+        cells.append(
+            F.struct(
+                F.lit(i).alias("ordinal"),
+                F.lit(f.name).alias("column_name"),
+                F.count(F.when(F.col(f.name).isNull(), 1)).alias("n_null"),
+                F.approx_count_distinct(F.col(f.name), rsd).alias("n_distinct"),
+                F.min(length).cast("int").alias("min_length"),
+                F.max(length).cast("int").alias("max_length"),
+            )
+        )
+    out = export.agg(F.count("*").alias("n_rows"), F.array(*cells).alias("cols")).select("n_rows", F.inline("cols"))
+    return out.select(
+        F.col("ordinal").cast("int").alias("ordinal"), "column_name", "n_rows", "n_null",
+        F.col("n_distinct").cast("bigint").alias("n_distinct"), "min_length", "max_length",
+    )
+
+
 def basic_statistics(
     export: DataFrame,
     material: str = presets.PROFILE_MATERIAL,

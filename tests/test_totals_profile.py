@@ -53,3 +53,16 @@ def test_report_side_tables(spark, sf001):
     assert report["top_titles"].count() == 5
     rng = profile.checkout_range_from_tables(spark, sf001).first()
     assert report["text_range"].first().asDict() == {"min_text": rng.min_text, "max_text": rng.max_text}
+
+
+def test_approximate_column_profile_is_close(spark, sf001):
+    from circstat.sources.tables import monthly_checkouts
+
+    export = monthly_checkouts(spark, sf001)
+    exact = {r.column_name: r for r in profile.column_profile(export).collect()}
+    approx = {r.column_name: r for r in profile.column_profile(export, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.n_rows, a.n_null, a.min_length, a.max_length) == (e.n_rows, e.n_null, e.min_length, e.max_length)
+        assert abs(a.n_distinct - e.n_distinct) <= max(2, 0.05 * e.n_distinct)
