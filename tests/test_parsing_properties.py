@@ -42,3 +42,28 @@ def test_repartitioning_changes_nothing(spark, sf001):
     a = sorted(trends.material_share_by_year(export).collect())
     b = sorted(trends.material_share_by_year(export.repartition(7, "title")).collect())
     assert a == b
+
+
+FORMATS = st.sampled_from(["BOOK", "EBOOK", "SONG", "KIT", "Book", "BOOK ", None])
+ROWS = st.lists(
+    st.tuples(FORMATS, st.integers(2003, 2027), st.integers(0, 13),
+              st.one_of(st.none(), st.integers(-5, 3000).map(lambda v: f"{v:,}"), st.just("n/a"))),
+    min_size=1, max_size=60,
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(ROWS)
+def test_catch_all_conserves_the_total_and_shares_add_up(spark, rows):
+    from circstat.plans import totals, trends
+
+    df = spark.createDataFrame(
+        [("t", m, y, mo, c) for m, y, mo, c in rows],
+        "title string, material_type string, checkout_year int, checkout_month int, checkouts string",
+    )
+    grand = totals.uncataloged_share(df).first().total_checkouts or 0
+    main = totals.main_material_totals(df).collect()
+    assert sum(r.total_checkouts or 0 for r in main) == grand
+    assert [r.total_checkouts for r in main if r.material_group == "OTHER"] != []
+    for r in trends.material_share_by_year(df).groupBy("checkout_year").agg({"kept_pct": "sum"}).collect():
+        assert abs(r[1] - 100.0) <= 0.05 * 8
