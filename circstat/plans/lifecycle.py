@@ -139,11 +139,13 @@ def digital_takeover_by_work(export: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(digital, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("d"),
         F.coalesce(F.sum(F.when(physical, F.col("checkouts_n"))), F.lit(0)).cast("bigint").alias("p"),
     )
-    # One row per title with its years (bounded by the calendar): the work key is computed once per title.
+    # One row per title with its years (bounded by the calendar): the work key
+    # is computed once per title, before the years are exploded again.
     per_title = per_title_year.groupBy("title").agg(F.collect_list(F.struct("checkout_year", "d", "p")).alias("ys"))
     per_year = (
-        per_title.select(work_key("title").alias("work"), F.explode("ys").alias("y"))
+        per_title.withColumn("work", work_key("title"))
         .where(F.col("work").isNotNull())
+        .select("work", F.explode("ys").alias("y"))
         .groupBy("work", F.col("y.checkout_year").alias("checkout_year"))
         .agg(F.sum("y.d").alias("d"), F.sum("y.p").alias("p"))
     )

@@ -95,12 +95,14 @@ def reconcile_events_with_export(events: DataFrame, export: DataFrame, catalog:
         .groupBy("title", "checkout_year", "checkout_month")
         .agg(F.sum("checkouts_n").alias("t"))
     )
-    # One row per title with its months (bounded by the calendar): the key is computed once per title.
+    # One row per title with its months (bounded by the calendar): the key is
+    # computed once per title, before the months are exploded again.
     months = per_title.groupBy("title").agg(
         F.collect_list(F.struct("checkout_year", "checkout_month", "t")).alias("ms")
     )
     ex = (
-        months.select(work_key("title").alias("key"), F.explode("ms").alias("m"))
+        months.withColumn("key", work_key("title"))
+        .select("key", F.explode("ms").alias("m"))
         .groupBy("key", F.col("m.checkout_year").alias("checkout_year"), F.col("m.checkout_month").alias("checkout_month"))
         .agg(F.coalesce(F.sum("m.t"), F.lit(0)).cast("bigint").alias("export_checkouts"))
     )
