@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep stored tables current as rows arrive."""
