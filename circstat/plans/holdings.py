@@ -94,7 +94,7 @@ def holdings_by_branch_month_from_tables(spark: SparkSession, tables_dir: str) -
 
 
 def inventory_snapshot_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = job_folder(spark, "holdings", tables_dir)
+    store = job_folder(spark, "holdings_snapshots", tables_dir)
     return inventory_snapshot_load(spark, collection_inventory(spark, tables_dir), store)
 
 

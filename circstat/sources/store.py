@@ -1,6 +1,7 @@
 """Stored tables that jobs keep current without ever deleting files.
 
-A stored table is a Parquet folder laid out as ``<col>=<value>/v=<version>/``.
+A stored table is a Parquet folder laid out as
+``<col>=<value>/store_version=<version>/``.
 A merge reads the current version of only the partitions that the new rows
 touch, combines old and new rows, keeps one row per key with a caller-given
 rule, and appends the result as a new version of those partitions. A small
@@ -28,6 +29,10 @@ from pyspark.sql import functions as F
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Name of the version level in a stored table's folders; a stored table must
+# not have a column of this name.
+VERSION = "store_version"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -81,7 +86,7 @@ def current_versions(spark: SparkSession, path: str) -> dict[str | None, int]:
 
 
 def _folder(path: str, col: str, part: str | None, version: int) -> str:
-    return f"{path}/{col}={NULL_PARTITION if part is None else part}/v={version}"
+    return f"{path}/{col}={NULL_PARTITION if part is None else part}/{VERSION}={version}"
 
 
 def read_current(spark: SparkSession, path: str, partition_col: str, schema) -> DataFrame | None:
@@ -121,6 +126,8 @@ def merge_into(
     """
     checkpoint_root(spark)
     schema = updates.schema
+    if VERSION in schema.names:
+        raise ValueError(f"a stored table cannot have a column named {VERSION}")
     touched = [_as_text(r[0]) for r in updates.select(partition_col).distinct().collect()]
     versions = current_versions(spark, path)
     if touched:
@@ -135,10 +142,10 @@ def merge_into(
         merged = kept.select(*schema.names)
         version = new_version()
         (
-            merged.withColumn("v", F.lit(version))
+            merged.withColumn(VERSION, F.lit(version))
             .repartition(partition_col, F.pmod(F.xxhash64(*merged.columns), F.lit(files_per_partition)))
             .write.mode("append")
-            .partitionBy(partition_col, "v")
+            .partitionBy(partition_col, VERSION)
             .parquet(path)
         )
         entries = spark.createDataFrame([(p, version) for p in touched], "part string, version bigint")
