@@ -1,12 +1,15 @@
 """Connected components of a large undirected graph with DataFrame joins.
 
-Every node starts with its own label; each round takes, per node, the
-smallest label among itself and its neighbours, then jumps each label to its
-own label (pointer jumping), which shortens long chains geometrically. The
-labels are checkpointed every round to cut the lineage, and the loop ends
-when no label changes, so the result is exact: each node ends up labelled
-with the smallest node of its component. Nothing is collected but the count
-of changed labels per round.
+The graph is contracted until no link is left. In each round every node
+picks the member of its closed neighbourhood with the smallest hash, the
+hash being drawn anew each round, and is merged into it; links inside a
+merged group vanish and repeated links collapse. A constant share of the
+nodes disappears per round whatever the shape of the graph, so the number
+of rounds grows with the logarithm of its size, for long chains too, and
+there is no limit on rounds. Each round's choices are checkpointed to the
+cluster's shared folder; at the end they are followed back from the last
+round to the first, and the smallest node of every component becomes its
+label. The driver only learns whether any link is left.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from circstat.sources.store import checkpoint_root
+
 
 def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
@@ -32,39 +37,52 @@ def star_edges(memberships: DataFrame, member: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _merge_partners(links: DataFrame, turn: int) -> DataFrame:
+    """Per node, the member of its closed neighbourhood whose hash of this round is smallest."""
+
+    def drawn(name: str):
+        return F.struct(F.xxhash64(F.col(name), F.lit(turn)).alias("draw"), F.col(name).alias("node"))
+
+    best = links.groupBy("src").agg(F.min(drawn("dst")).alias("other"))
+    return best.select(F.col("src").alias("node"), F.least("other", drawn("src"))["node"].alias("into"))
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """Label (``node``, ``label``) every node that has a link with its component's smallest node.
+
+    ``edges`` has columns ``src`` and ``dst``; direction, repeats, links of a
+    node to itself and rows with a null end change nothing.
+    """
+    checkpoint_root(edges.sparkSession)
+    there = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    links = there.unionByName(there.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    rounds: list[DataFrame] = []
+    while not links.isEmpty():
+        merged = _merge_partners(links, len(rounds)).checkpoint()
+        rounds.append(merged)
+        links = (
+            links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .distinct()
+            .checkpoint()
+        )
+    if not rounds:
+        return there.select(F.col("src").alias("node"), F.col("dst").alias("label")).limit(0)
+    found = rounds.pop()
+    for merged in reversed(rounds):
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        found = merged.join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into")).checkpoint()
+    lowest = found.groupBy("into").agg(F.min(F.least("node", "into")).alias("label"))
+    return found.join(lowest, "into").select("node", "label")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node of ``nodes`` (column ``node``) with its component's smallest node.
 
     ``edges`` has columns ``src`` and ``dst`` naming nodes of ``nodes``;
-    direction is ignored. Raises if
-    the labels have not settled after ``max_rounds`` rounds rather than
-    returning a partial answer.
+    direction is ignored. Nodes without links are their own component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
-            F.col("src").alias("node"), F.col("offer").alias("label")
-        )
-        best_offer = offered.groupBy("node").agg(F.min("label").alias("offer"))
-        lowest = labels.join(best_offer, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            lowest.alias("a")
-            .join(lowest.alias("b"), F.col("a.label") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
+    alone = nodes.select("node").distinct()
+    return alone.join(linked_components(edges), "node", "left").select("node", F.coalesce("label", "node").alias("label"))

@@ -140,8 +140,9 @@ def title_isbn_components(export: DataFrame) -> DataFrame:
     """Groups of title spellings linked by shared ISBNs, directly or through chains.
 
     Titles are trimmed of outer blanks. Each ISBN links its titles as a star
-    around its smallest title, and the components follow from iterated
-    label propagation with pointer jumping (see :mod:`circstat.operators.graph`).
+    around its smallest title, and the components follow from contracting the
+    links until none is left (see :mod:`circstat.operators.graph`), however
+    long a chain of titles is.
     """
     titled = export.where(F.col("title").isNotNull()).select(F.trim(F.col("title")).alias("node"), "isbn")
     nodes = titled.select("node").distinct()

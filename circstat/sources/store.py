@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,6 +55,19 @@ def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/circstat/{job}/{digest}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` stored once as Parquet in the cluster's shared folder and read back.
+
+    Cuts the lineage of a costly intermediate table that several later steps
+    read: a lost executor then costs a re-read, not a recomputation. Every
+    call writes a folder of its own.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/circstat/{job}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_version() -> int:
     """A version id that grows with time (nanoseconds since the epoch)."""
     return time.time_ns()

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
+from circstat.operators import graph
 from circstat.operators.calendar import month_span, month_span_per_group
 from circstat.operators.graph import connected_components, star_edges
 from circstat.operators.ranking import top_k, top_k_per_group
@@ -51,11 +55,22 @@ def test_star_edges_link_groups_without_pairs(spark):
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
 
 
-def test_long_chain_settles(spark):
-    # A path graph 0-1-2-...-199: pointer jumping settles it in few rounds.
-    edges = spark.range(199).select(F.col("id").cast("string").alias("s"), (F.col("id") + 1).cast("string").alias("d"))
-    edges = edges.select(F.lpad("s", 3, "0").alias("src"), F.lpad("d", 3, "0").alias("dst"))
-    nodes = spark.range(200).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("node"))
-    labels = connected_components(nodes, edges)
-    assert labels.select("label").distinct().collect()[0].label == "000"
-    assert labels.count() == 200
+def test_long_shuffled_chain_settles_in_few_rounds(spark, monkeypatch):
+    order = list(range(1000))
+    random.Random(5).shuffle(order)
+    edges = spark.createDataFrame([(f"t{a:04d}", f"t{b:04d}") for a, b in pairwise(order)], "src string, dst string")
+    turns = []
+    partners = graph._merge_partners
+    monkeypatch.setattr(graph, "_merge_partners", lambda links, turn: turns.append(turn) or partners(links, turn))
+    labels = graph.linked_components(edges)
+    assert labels.count() == 1000
+    assert [r.label for r in labels.select("label").distinct().collect()] == ["t0000"]
+    assert len(turns) < 30
+
+
+def test_components_ignore_loops_repeats_and_nulls(spark):
+    edges = spark.createDataFrame([(1, 1), (2, 3), (3, 2), (2, 3), (None, 4), (5, None)], "src bigint, dst bigint")
+    nodes = spark.createDataFrame([(n,) for n in range(1, 6)], "node bigint")
+    labels = {r.node: r.label for r in connected_components(nodes, edges).collect()}
+    assert labels == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5}
+    assert connected_components(nodes, edges.limit(0)).count() == 5
