@@ -9,11 +9,16 @@ of rounds grows with the logarithm of its size, for long chains too, and
 there is no limit on rounds. Each round's choices are checkpointed to the
 cluster's shared folder; at the end they are followed back from the last
 round to the first, and the smallest node of every component becomes its
-label. The driver only learns whether any link is left.
+label. Once the links left are few enough for one task (a fixed, counted
+bound), a single task finishes them instead of further rounds. The driver
+only learns how many links are left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,17 +52,41 @@ def _merge_partners(links: DataFrame, turn: int) -> DataFrame:
     return best.select(F.col("src").alias("node"), F.least("other", drawn("src"))["node"].alias("into"))
 
 
-def linked_components(edges: DataFrame) -> DataFrame:
+def _merge_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One task's links merged to the end: every node with the node its group gathers at."""
+    into: dict = {}
+
+    def top(node):
+        while (up := into.setdefault(node, node)) != node:
+            into[node] = into[up]
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["src"], batch["dst"], strict=True):
+            a, b = top(a), top(b)
+            into[max(a, b)] = min(a, b)
+    if into:
+        yield pd.DataFrame({"node": list(into), "into": [top(node) for node in into]})
+
+
+def linked_components(edges: DataFrame, one_task_links: int = 200_000) -> DataFrame:
     """Label (``node``, ``label``) every node that has a link with its component's smallest node.
 
     ``edges`` has columns ``src`` and ``dst``; direction, repeats, links of a
-    node to itself and rows with a null end change nothing.
+    node to itself and rows with a null end change nothing. At most
+    ``one_task_links`` links (both directions counted) are ever given to a
+    single task.
     """
     checkpoint_root(edges.sparkSession)
     there = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     links = there.unionByName(there.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     rounds: list[DataFrame] = []
-    while not links.isEmpty():
+    while left := links.count():
+        if left <= one_task_links:
+            shape = links.select(F.col("src").alias("node"), F.col("dst").alias("into")).schema
+            rounds.append(links.coalesce(1).mapInPandas(_merge_all, shape).checkpoint())
+            break
         merged = _merge_partners(links, len(rounds)).checkpoint()
         rounds.append(merged)
         links = (

@@ -62,7 +62,7 @@ def test_long_shuffled_chain_settles_in_few_rounds(spark, monkeypatch):
     turns = []
     partners = graph._merge_partners
     monkeypatch.setattr(graph, "_merge_partners", lambda links, turn: turns.append(turn) or partners(links, turn))
-    labels = graph.linked_components(edges)
+    labels = graph.linked_components(edges, one_task_links=0)
     assert labels.count() == 1000
     assert [r.label for r in labels.select("label").distinct().collect()] == ["t0000"]
     assert len(turns) < 30
@@ -74,3 +74,10 @@ def test_components_ignore_loops_repeats_and_nulls(spark):
     labels = {r.node: r.label for r in connected_components(nodes, edges).collect()}
     assert labels == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5}
     assert connected_components(nodes, edges.limit(0)).count() == 5
+
+
+def test_components_finished_by_rounds_or_one_task_agree(spark):
+    rng = random.Random(8)
+    edges = spark.createDataFrame([(rng.randrange(300), rng.randrange(300)) for _ in range(160)], "src bigint, dst bigint")
+    by_rounds = {tuple(r) for r in graph.linked_components(edges, one_task_links=20).collect()}
+    assert by_rounds == {tuple(r) for r in graph.linked_components(edges).collect()}
