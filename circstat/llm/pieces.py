@@ -31,7 +31,7 @@ from circstat.llm.batches import text_slices
 MARKER = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Chunks remembered by a task before it starts afresh.
-MOST_CHUNKS = 600_000
+MOST_CHUNKS = 300_000
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
 # Cost of falling back to bytes, below the lowest score of all pieces.
 FALLBACK = 10.0
@@ -262,7 +262,7 @@ def encode_documents(docs: DataFrame, words: Vocabulary, text_col: str = "text")
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            for part in text_slices(batch, at):
+            for part in text_slices(batch, at, 1 << 20):
                 yield pa.RecordBatch.from_arrays([*part.columns, encoder.encode(part.column(at).to_pylist())], names)
 
     return given.mapInArrow(encoded, given.withColumn("piece_ids", F.lit(None).cast("array<int>")).schema)
