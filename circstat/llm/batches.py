@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 
-def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices whose texts hold about ``most_bytes`` bytes, one row at least.
 
     Working memory then follows the slice, not the number of rows that Spark
@@ -22,3 +22,5 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 21) -
         held += size or 0
     if start < batch.num_rows:
         yield batch.slice(start)
+    # Workers serve many tasks; what Arrow keeps for later would add up.
+    pa.default_memory_pool().release_unused()
