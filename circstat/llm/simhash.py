@@ -91,8 +91,8 @@ def close_pairs(left: np.ndarray, right: np.ndarray, bits: int, same: bool) -> I
     for at in range(0, len(left), 256):
         strip = left[at : at + 256]
         near = np.bitwise_count(strip[:, None] ^ right[None, :]) <= bits
-        if same:
-            near = np.triu(near, at + 1)
+        if same:  # each pair once; the two sides may hold the block in different orders
+            near &= strip[:, None] < right[None, :]
         i, j = np.nonzero(near)
         if len(i):
             yield _stars(strip[i], right[j])

@@ -60,6 +60,12 @@ def test_tiles_and_blocks_miss_no_pair(spark):
     assert links == {(int(prints[i]), int(prints[j])) for i, j in near}
 
 
+def test_one_block_in_two_orders_keeps_its_pairs():
+    block = np.array([1, 1 << 20, 3, 1 << 40, 7], np.uint64)
+    links = [link for found in simhash.close_pairs(block, block[::-1], 1, True) for link in zip(*found, strict=True)]
+    assert {value for link in links for value in map(int, link)} == {1, 3, 7}
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "same words here", None), (5, "same words here", None), (None, "x", None)], SCHEMA)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
