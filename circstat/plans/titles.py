@@ -89,11 +89,14 @@ def heavy_hitter_titles(export: DataFrame, phi: float = 0.01) -> DataFrame:
 def stratified_sample_by_material(export: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """About ``fraction`` of the rows of every material type, small types included.
 
-    Each row is kept independently with probability ``fraction`` (a Bernoulli
-    draw per row), so every stratum gets its share in expectation without
-    counting or sorting strata; the same seed and input give the same rows.
+    A row is drawn by a hash of the seed and its content, with probability
+    ``fraction``, so every stratum gets its share in expectation without
+    counting or sorting strata. The same seed and rows give the same sample
+    however the input is split into files; exact repeats are drawn together.
     """
-    return export.select(*EXPORT_COLUMNS).where(F.rand(seed) < F.lit(fraction))
+    rows = export.select(*EXPORT_COLUMNS)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / float(1 << 53)
+    return rows.where(draw < F.lit(fraction))
 
 
 def approx_checkout_quantiles_by_material(export: DataFrame, accuracy: int = 10000) -> DataFrame:

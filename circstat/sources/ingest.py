@@ -31,13 +31,11 @@ def ingest_checkout_exports(
     paths: Sequence[str],
     out_dir: str,
     multiline: bool = False,
-    files_per_year: int = 4,
 ) -> dict[str, DataFrame]:
     """Write the parts to ``out_dir`` and return the clean, quarantine and malformed tables.
 
-    Rows are spread over ``files_per_year`` writers per (outcome, year) by a
-    hash of the row, so no single task writes a whole year; size it so each
-    file is around a gigabyte (about year volume / 1 GB).
+    Spark splits each outcome and year by size when writing, so no single
+    task writes a whole large year.
     """
     rows = read_checkout_exports(spark, paths, multiline=multiline)
     parsed = rows.withColumn("checkouts_n", parsed_count("checkouts")).withColumnRenamed(
@@ -48,8 +46,7 @@ def ingest_checkout_exports(
         .when(F.col("checkouts_raw").isNotNull() & F.col("checkouts_n").isNull(), F.lit("quarantine"))
         .otherwise(F.lit("clean"))
     )
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in parsed.columns]), F.lit(files_per_year))
-    staged = parsed.withColumn("status", status).repartition("status", "checkout_year", spread)
+    staged = parsed.withColumn("status", status).hint("rebalance", "status", "checkout_year")
     write_run(spark, staged, out_dir, ["status", "checkout_year"])
     return stored_outcomes(spark, out_dir)
 

@@ -123,7 +123,6 @@ def merge_into(
     path: str,
     partition_col: str,
     resolve: Callable[[DataFrame], DataFrame] | None,
-    files_per_partition: int = 1,
     return_table: bool = True,
 ) -> DataFrame | None:
     """Merge ``updates`` into the stored table at ``path`` and return its current rows.
@@ -133,10 +132,9 @@ def merge_into(
     ``return_table=False`` skips building the returned view (for batch loops).
     Only partitions named by the updates are read and written; the list of
     touched partition values is bounded by the partitioning, not the data.
-    The partition column should hold integers, dates or plain codes. Rows
-    of one partition can be spread over ``files_per_partition`` writers by
-    a hash of the row; the default of one suits partitions sized to about a
-    gigabyte, which is what bucketed partition columns aim for.
+    The partition column should hold integers, dates or plain codes. Spark
+    splits partitions by size when writing (``rebalance``), so a large one,
+    the null one included, is written by several tasks.
     """
     checkpoint_root(spark)
     schema = updates.schema
@@ -157,7 +155,7 @@ def merge_into(
         version = new_version()
         (
             merged.withColumn(VERSION, F.lit(version))
-            .repartition(partition_col, F.pmod(F.xxhash64(*merged.columns), F.lit(files_per_partition)))
+            .hint("rebalance", partition_col)
             .write.mode("append")
             .partitionBy(partition_col, VERSION)
             .parquet(path)
