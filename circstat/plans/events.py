@@ -18,14 +18,18 @@ from circstat.sources.tables import EVENT_COLUMNS, catalog_titles, collection_in
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def dedupe_item_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``, ten columns unchanged."""
-    return events.select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+def dedupe_item_events(events: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``event_id`` with the given columns (default: all ten), unchanged.
+
+    Copies of an event are identical, so a plain distinct finds them. It
+    hashes rows instead of sorting them, and the fewer columns the cheaper.
+    """
+    return events.select(*(("event_id", *columns) if columns else EVENT_COLUMNS)).distinct()
 
 
 def events_by_branch_month(events: DataFrame) -> DataFrame:
     """Checkouts, distinct copies and distinct records per branch and month."""
-    unique = dedupe_item_events(events)
+    unique = dedupe_item_events(events, "branch", "checkout_at", "item_barcode", "bib_id")
     return unique.groupBy(
         "branch",
         F.year("checkout_at").alias("checkout_year"),
@@ -39,7 +43,7 @@ def events_by_branch_month(events: DataFrame) -> DataFrame:
 
 def event_hour_weekday_profile(events: DataFrame) -> DataFrame:
     """Checkouts by day of week (1 = Monday) and hour, with each cell's share."""
-    unique = dedupe_item_events(events)
+    unique = dedupe_item_events(events, "checkout_at")
     cells = unique.groupBy(
         (F.weekday("checkout_at") + 1).cast("int").alias("weekday"),
         F.hour("checkout_at").cast("int").alias("hour"),
@@ -51,7 +55,7 @@ def event_hour_weekday_profile(events: DataFrame) -> DataFrame:
 
 def late_event_report(events: DataFrame, late_hours: int = 24) -> DataFrame:
     """Events per checkout month, how many arrived late, and the longest delay in hours."""
-    unique = dedupe_item_events(events)
+    unique = dedupe_item_events(events, "checkout_at", "received_at")
     delay = micros_between("checkout_at", "received_at")
     return unique.groupBy(
         F.year("checkout_at").alias("checkout_year"), F.month("checkout_at").alias("checkout_month")
@@ -68,7 +72,7 @@ def orphan_event_records(events: DataFrame, catalog: DataFrame) -> DataFrame:
     Events are reduced to one row per record before the anti-join, so the
     join never sees the event volume of a hot record.
     """
-    per_record = dedupe_item_events(events).groupBy("bib_id").agg(
+    per_record = dedupe_item_events(events, "bib_id", "checkout_at").groupBy("bib_id").agg(
         F.count("*").alias("n_events"),
         F.min("checkout_at").alias("first_checkout_at"),
         F.max("checkout_at").alias("last_checkout_at"),
@@ -82,12 +86,11 @@ def item_turnover_by_type(events: DataFrame, inventory: DataFrame) -> DataFrame:
     Copies held are the year's summed counts of a type divided by the
     number of report dates in that year across the whole inventory.
     """
-    held = dedupe_inventory(inventory).withColumn("year", F.year("report_date"))
+    held = dedupe_inventory(inventory, "item_type", "item_count").withColumn("year", F.year("report_date"))
     dates = held.groupBy("year").agg(F.count_distinct("report_date").alias("n_dates"))
     copies = held.groupBy("year", "item_type").agg(F.sum("item_count").alias("copies"))
     borrowed = (
-        dedupe_item_events(events)
-        .where(F.col("item_type").isNotNull())
+        dedupe_item_events(events.where(F.col("item_type").isNotNull()), "item_type", "checkout_at")
         .groupBy(F.year("checkout_at").alias("year"), "item_type")
         .agg(F.count("*").alias("n_checkouts"))
     )
@@ -105,27 +108,23 @@ def item_turnover_by_type(events: DataFrame, inventory: DataFrame) -> DataFrame:
 def idle_holdings(inventory: DataFrame, events: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Holdings on the latest report date that nobody at that branch borrowed in the year before.
 
-    Events are first reduced to one row per (record, branch) with the
-    number of checkouts in the window and the last checkout before the
-    report date; only then are they joined to the holdings.
+    Events are first reduced to one row per (record, branch) with the last
+    checkout before the report date; only then are they joined to the
+    holdings. A redelivered event does not change a maximum.
     """
-    held = dedupe_inventory(inventory)
-    report_day = held.agg(F.max("report_date")).scalar()
+    held = dedupe_inventory(inventory, "item_count")
+    report_day = inventory.agg(F.max("report_date")).scalar()
     report_at = report_day.cast("timestamp_ntz")
     window_start = F.timestamp_add("DAY", F.lit(-lookback_days), report_at)
     on_shelf = held.where((F.col("report_date") == report_day) & (F.col("item_count") > 0)).select(
         "bib_id", "branch", "item_count"
     )
-    before = F.col("checkout_at") < report_at
-    recent = before & (F.col("checkout_at") >= window_start)
-    usage = dedupe_item_events(events).groupBy("bib_id", "branch").agg(
-        F.count(F.when(recent, 1)).alias("n_recent"),
-        F.max(F.when(before, F.col("checkout_at"))).alias("last_checkout_at"),
+    usage = events.where(F.col("checkout_at") < report_at).groupBy("bib_id", "branch").agg(
+        F.max("checkout_at").alias("last_checkout_at")
     )
     joined = on_shelf.join(usage, ["bib_id", "branch"], "left")
-    return joined.where(F.coalesce("n_recent", F.lit(0)) == 0).select(
-        "bib_id", "branch", "item_count", "last_checkout_at"
-    )
+    unused = F.col("last_checkout_at").isNull() | (F.col("last_checkout_at") < window_start)
+    return joined.where(unused).select("bib_id", "branch", "item_count", "last_checkout_at")
 
 
 # --- jobs over a data folder -------------------------------------------------

@@ -17,15 +17,15 @@ from circstat.sources.tables import INVENTORY_COLUMNS, collection_inventory
 INVENTORY_KEY = ("report_date", "bib_id", "branch")
 
 
-def dedupe_inventory(inventory: DataFrame) -> DataFrame:
-    """One row per (report_date, bib_id, branch); copies of a key are identical."""
-    return inventory.dropDuplicates(["report_date", "bib_id", "branch"])
+def dedupe_inventory(inventory: DataFrame, *columns: str) -> DataFrame:
+    """One row per (report_date, bib_id, branch) with the given other columns; copies of a key are identical."""
+    return inventory.select(*INVENTORY_KEY, *columns).distinct()
 
 
 def latest_holdings(inventory: DataFrame) -> DataFrame:
     """For each (record, branch) the most recent snapshot row, zero counts included."""
     cols = ["report_date", "item_type", "collection", "floating_item", "item_count"]
-    latest = dedupe_inventory(inventory).groupBy("bib_id", "branch").agg(
+    latest = inventory.groupBy("bib_id", "branch").agg(
         F.max(F.struct(*cols)).alias("last")
     )
     return latest.select(
@@ -42,7 +42,7 @@ def latest_holdings(inventory: DataFrame) -> DataFrame:
 def holdings_changes(inventory: DataFrame) -> DataFrame:
     """Every change in copies held between consecutive snapshots of a (record, branch)."""
     w = Window.partitionBy("bib_id", "branch").orderBy("report_date")
-    rows = dedupe_inventory(inventory).select(
+    rows = dedupe_inventory(inventory, "item_count").select(
         "report_date", "bib_id", "branch", "item_count",
         F.lag("item_count").over(w).alias("prev_count"),
         F.row_number().over(w).alias("seq"),
@@ -56,7 +56,7 @@ def holdings_changes(inventory: DataFrame) -> DataFrame:
 
 def holdings_by_branch_month(inventory: DataFrame) -> DataFrame:
     """Copies, records and floating rows per branch and report date."""
-    return dedupe_inventory(inventory).groupBy("branch", "report_date").agg(
+    return dedupe_inventory(inventory, "item_count", "floating_item").groupBy("branch", "report_date").agg(
         F.coalesce(F.sum("item_count"), F.lit(0)).cast("bigint").alias("n_copies"),
         F.count("*").alias("n_records"),
         F.count(F.when(F.col("floating_item") == F.lit("Floating"), 1)).alias("n_floating"),
