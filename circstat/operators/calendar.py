@@ -6,28 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def month_span(per_month: DataFrame, idx: str = "idx") -> DataFrame:
-    """One row per month index from the smallest to the largest in ``per_month``.
+def every_month_per_group(per_month: DataFrame, group: str, value: str, idx: str = "idx") -> DataFrame:
+    """For every group, one row per month of the overall span; months without a value get 0.
 
-    ``per_month`` is already aggregated (one row per month or per group and
-    month), so the calendar is as long as the span, not the data.
-    """
-    bounds = per_month.agg(F.min(idx).alias("lo"), F.max(idx).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias(idx))
-
-
-def month_span_per_group(per_month: DataFrame, group: str, idx: str = "idx") -> DataFrame:
-    """For every group present, one row per month of the overall span.
-
-    The span comes from a window over the aggregated rows (groups x months,
-    bounded by the calendar), so no join with a separate bounds table is
-    needed.
+    ``per_month`` has one row per group and month. The span comes from a
+    window over these rows and a group's months become one map, so the data
+    behind them is read once and nothing is joined.
     """
     everything = Window.partitionBy()
-    spans = (
+    groups = (
         per_month.withColumn("lo", F.min(idx).over(everything))
         .withColumn("hi", F.max(idx).over(everything))
-        .groupBy(group)
-        .agg(F.first("lo").alias("lo"), F.first("hi").alias("hi"))
+        .groupBy(group, "lo", "hi")
+        .agg(F.map_from_entries(F.collect_list(F.struct(idx, value))).alias("by_month"))
     )
-    return spans.select(group, F.explode(F.sequence("lo", "hi")).alias(idx))
+    months = groups.select(group, "by_month", F.explode(F.sequence("lo", "hi")).alias(idx))
+    return months.select(group, idx, F.coalesce(F.col("by_month")[F.col(idx)], F.lit(0)).alias(value))

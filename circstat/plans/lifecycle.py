@@ -25,18 +25,16 @@ def format_lifecycle(export: DataFrame) -> DataFrame:
     on the (type, year) aggregate.
     """
     rows = counted(export).where(F.col("checkout_year").isNotNull())
+    month = F.when(F.col("checkout_month").between(1, 12), F.col("checkout_month"))
     yearly = rows.groupBy("material_type", "checkout_year").agg(
-        F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("t")
+        F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("t"), F.collect_set(month).alias("months")
     )
-    full_year = (
-        rows.where(F.col("checkout_month").between(1, 12))
-        .groupBy("checkout_year")
-        .agg(F.count_distinct("checkout_month").alias("m"))
-        .where(F.col("m") == 12)
-        .agg(F.max("checkout_year"))
-        .scalar()
-    )
-    life = yearly.groupBy("material_type").agg(
+    # Both windows see one row per format and year.
+    seen = F.size(F.array_distinct(F.flatten(F.collect_list("months").over(Window.partitionBy("checkout_year")))))
+    latest = F.max(F.when(F.col("n_months") == 12, F.col("checkout_year"))).over(Window.partitionBy())
+    yearly = yearly.withColumn("n_months", seen).withColumn("full_year", latest)
+    full_year = F.col("full_year")
+    life = yearly.groupBy("material_type", "full_year").agg(
         F.min(F.when(F.col("t") > 0, F.col("checkout_year"))).alias("first_year"),
         F.max(F.struct(F.col("t"), (-F.col("checkout_year")).alias("neg_year"))).alias("peak"),
         F.max(F.when(F.col("t") > 0, F.col("checkout_year"))).alias("last_year"),
@@ -62,8 +60,8 @@ def branch_collection_balance(inventory: DataFrame, events: DataFrame, lookback_
     Both sides are aggregated to (branch, item_type) before they are joined,
     so the join is small whatever the event volume.
     """
-    held = dedupe_inventory(inventory)
-    report_day = held.agg(F.max("report_date")).scalar()
+    held = dedupe_inventory(inventory, "item_type", "item_count")
+    report_day = inventory.agg(F.max("report_date")).scalar()
     report_at = report_day.cast("timestamp_ntz")
     start = F.timestamp_add("DAY", F.lit(-lookback_days), report_at)
     copies = (
@@ -71,9 +69,9 @@ def branch_collection_balance(inventory: DataFrame, events: DataFrame, lookback_
         .groupBy("branch", "item_type")
         .agg(F.coalesce(F.sum("item_count"), F.lit(0)).cast("bigint").alias("copies"))
     )
+    in_window = (F.col("checkout_at") >= start) & (F.col("checkout_at") < report_at) & F.col("item_type").isNotNull()
     recent = (
-        dedupe_item_events(events)
-        .where((F.col("checkout_at") >= start) & (F.col("checkout_at") < report_at) & F.col("item_type").isNotNull())
+        dedupe_item_events(events.where(in_window), "branch", "item_type")
         .groupBy("branch", "item_type")
         .agg(F.count("*").alias("checkouts"))
     )

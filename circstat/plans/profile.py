@@ -15,6 +15,7 @@ from circstat.functions.counts import counted, raw_count_column
 from circstat.functions.text import is_placeholder
 from circstat.plans import totals as totals_plans
 from circstat.plans._sql import PARSED_EXPORT, PLACEHOLDER
+from circstat.sources.store import job_folder, publish_tables
 from circstat.sources.tables import EXPORT_COLUMNS, monthly_checkouts
 
 
@@ -211,8 +212,10 @@ def column_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
     return column_profile(monthly_checkouts(spark, tables_dir))
 
 
-def basic_statistics_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return basic_statistics_report(monthly_checkouts(spark, tables_dir))
+def basic_statistics_report_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the summary and its side tables under ``out_dir`` and return the summary."""
+    tables = basic_statistics(monthly_checkouts(spark, tables_dir))
+    return publish_tables(tables, out_dir or job_folder(spark, "basic_statistics", tables_dir))["summary"]
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -18,6 +18,7 @@ from circstat import presets
 from circstat.functions.counts import counted
 from circstat.functions.text import contains_literal
 from circstat.plans._sql import PARSED_EXPORT
+from circstat.sources.store import job_folder, publish_tables
 from circstat.sources.tables import monthly_checkouts
 
 
@@ -77,16 +78,17 @@ def title_seasonality(
     )
 
 
-# The seasonality as one statement; phrases and formats are bound parameters.
+# The seasonality as one statement. Phrases and formats are bound values, a
+# marker for each, so that both conditions reach the scan.
 SEASONALITY_STATEMENT = """
 SELECT phrase, checkout_month, SUM(n) AS total_checkouts
 FROM (
-  SELECT explode(filter(:phrases, p -> contains(title, p))) AS phrase,
+  SELECT explode(filter(array({phrases}), p -> contains(title, p))) AS phrase,
          checkout_month,
          CASE WHEN trim(replace(checkouts, ',', '')) RLIKE '^[+-]?[0-9]+$'
               THEN try_cast(trim(replace(checkouts, ',', '')) AS INT) END AS n
   FROM IDENTIFIER(:view)
-  WHERE array_contains(:materials, material_type)
+  WHERE material_type IN ({materials}) AND ({matches})
 )
 GROUP BY phrase, checkout_month
 """
@@ -101,12 +103,12 @@ def title_seasonality_sql(
 ) -> DataFrame:
     """The same seasonality through Spark SQL over a named temporary view."""
     export.createOrReplaceTempView(view)
-    args = {
-        "phrases": F.array(*[F.lit(p) for p in _distinct(phrases)]),
-        "materials": F.array(*[F.lit(m) for m in materials]),
-        "view": view,
-    }
-    return spark.sql(SEASONALITY_STATEMENT, args=args)
+    by_phrase = {f"phrase_{i}": p for i, p in enumerate(_distinct(phrases))}
+    by_material = {f"material_{i}": m for i, m in enumerate(materials)}
+    statement = SEASONALITY_STATEMENT.replace("{phrases}", ", ".join(f":{k}" for k in by_phrase))
+    statement = statement.replace("{materials}", ", ".join(f":{k}" for k in by_material))
+    statement = statement.replace("{matches}", " OR ".join(f"contains(title, :{k})" for k in by_phrase) or "false")
+    return spark.sql(statement, args={"view": view, **by_phrase, **by_material})
 
 
 def holiday_title_seasonality(
@@ -157,8 +159,12 @@ def title_seasonality_sql_from_tables(spark: SparkSession, tables_dir: str, phra
     return title_seasonality_sql(spark, monthly_checkouts(spark, tables_dir), phrases)
 
 
-def holiday_title_seasonality_from_tables(spark: SparkSession, tables_dir: str, phrases=presets.HOLIDAY_PHRASES):
-    return holiday_title_seasonality(spark, monthly_checkouts(spark, tables_dir), phrases)["seasonality"]
+def holiday_title_seasonality_from_tables(
+    spark: SparkSession, tables_dir: str, phrases=presets.HOLIDAY_PHRASES, out_dir: str | None = None
+) -> DataFrame:
+    """Store every table of the study under ``out_dir`` and return the seasonality."""
+    tables = holiday_title_seasonality(spark, monthly_checkouts(spark, tables_dir), phrases)
+    return publish_tables(tables, out_dir or job_folder(spark, "holiday_titles", tables_dir))["seasonality"]
 
 
 def title_peak_month_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,14 +89,26 @@ def heavy_hitter_titles(export: DataFrame, phi: float = 0.01) -> DataFrame:
 def stratified_sample_by_material(export: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """About ``fraction`` of the rows of every material type, small types included.
 
-    A row is drawn by a hash of the seed and its content, with probability
-    ``fraction``, so every stratum gets its share in expectation without
-    counting or sorting strata. The same seed and rows give the same sample
-    however the input is split into files; exact repeats are drawn together.
+    ``export`` is read from Parquet files. A row draws a number by hashing
+    the seed with its file and its place in it, so neither its values nor
+    the way Spark splits the files matter. Rows below a type's cut are taken.
+    The cut lies near ``fraction``, where the count comes closest to the
+    wanted one, so no type gets an unlucky sample. Counting for a few
+    possible cuts takes one pass and no sort.
     """
-    rows = export.select(*EXPORT_COLUMNS)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / float(1 << 53)
-    return rows.where(draw < F.lit(fraction))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    draw = F.shiftrightunsigned(place, 11) / float(1 << 53)
+    rows = export.select(*EXPORT_COLUMNS, draw.alias("draw"))
+    cuts = [fraction] + [fraction * (1 + side * 2.0**-j) for j in range(24) for side in (1, -1)]
+    # Ties go to the cut listed first, the plain fraction.
+    misses = [
+        F.struct(F.abs(F.count_if(F.col("draw") < c) - F.count("*") * fraction), F.lit(i), F.lit(c).alias("cut"))
+        for i, c in enumerate(cuts)
+    ]
+    chosen = rows.groupBy("material_type").agg(F.array_min(F.array(*misses))["cut"].alias("cut"))
+    near = rows.where(F.col("draw") < max(cuts)).alias("r")
+    same = F.col("r.material_type").eqNullSafe(F.col("c.material_type")) & (F.col("draw") < F.col("cut"))
+    return near.join(chosen.alias("c"), same, "left_semi").select(*EXPORT_COLUMNS)
 
 
 def approx_checkout_quantiles_by_material(export: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -18,9 +18,10 @@ from circstat import presets
 from circstat.functions.categories import bucket, month_name
 from circstat.functions.counts import counted
 from circstat.functions.periods import index_month, index_year, month_index, valid_month
-from circstat.operators.calendar import month_span, month_span_per_group
+from circstat.operators.calendar import every_month_per_group
 from circstat.operators.shares import kept_mix
 from circstat.plans._sql import PARSED_EXPORT, TREND_BUCKET, TREND_LABEL
+from circstat.sources.store import job_folder, publish_tables
 from circstat.sources.tables import monthly_checkouts
 
 
@@ -182,8 +183,8 @@ def _valid_rows(export: DataFrame) -> DataFrame:
 def monthly_total_series(export: DataFrame) -> DataFrame:
     """Gap-free monthly totals from the first to the last valid month.
 
-    Months without rows appear with zero totals. The calendar is generated
-    from the aggregated bounds, so it is as long as the span, not the data.
+    Months without rows appear with zero totals: a month also stands for the
+    empty ones up to the next. The window sees one row per month.
     """
     per_month = _valid_rows(export).groupBy(
         month_index("checkout_year", "checkout_month").alias("idx")
@@ -191,11 +192,14 @@ def monthly_total_series(export: DataFrame) -> DataFrame:
         F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("total_checkouts"),
         F.count("*").alias("n_rows"),
     )
-    return month_span(per_month).join(per_month, "idx", "left").select(
-        index_year("idx").alias("checkout_year"),
-        index_month("idx").alias("checkout_month"),
-        F.coalesce("total_checkouts", F.lit(0)).cast("bigint").alias("total_checkouts"),
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+    until = F.coalesce(F.lead("idx").over(Window.orderBy("idx")) - 1, F.col("idx"))
+    filled = per_month.withColumn("until", until).withColumn("at", F.explode(F.sequence("idx", "until")))
+    own = F.col("at") == F.col("idx")
+    return filled.select(
+        index_year("at").alias("checkout_year"),
+        index_month("at").alias("checkout_month"),
+        F.when(own, F.col("total_checkouts")).otherwise(0).alias("total_checkouts"),
+        F.when(own, F.col("n_rows")).otherwise(0).alias("n_rows"),
     )
 
 
@@ -205,10 +209,7 @@ def material_moving_average(export: DataFrame, keep=presets.TREND_TYPES) -> Data
         bucket("material_type", keep, presets.TREND_OTHER).alias("material_group"),
         month_index("checkout_year", "checkout_month").alias("idx"),
     ).agg(F.coalesce(F.sum("checkouts_n"), F.lit(0)).cast("bigint").alias("total_checkouts"))
-    grid = month_span_per_group(per_month, "material_group")
-    filled = grid.join(per_month, ["material_group", "idx"], "left").withColumn(
-        "total_checkouts", F.coalesce("total_checkouts", F.lit(0)).cast("bigint")
-    )
+    filled = every_month_per_group(per_month, "material_group", "total_checkouts")
     w = Window.partitionBy("material_group").orderBy("idx").rowsBetween(-2, 0)
     return filled.select(
         "material_group",
@@ -335,8 +336,10 @@ def years_covered_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame
     return years_covered(monthly_checkouts(spark, tables_dir))
 
 
-def material_mix_trends_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return material_mix_trends(monthly_checkouts(spark, tables_dir))
+def material_mix_trends_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the mix and the years covered under ``out_dir`` and return the mix."""
+    tables = material_mix_report(monthly_checkouts(spark, tables_dir))
+    return publish_tables(tables, out_dir or job_folder(spark, "format_mix", tables_dir))["mix"]
 
 
 def material_year_pivot_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

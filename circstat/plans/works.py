@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from circstat.functions.counts import counted
 from circstat.functions.periods import valid_month
 from circstat.functions.text import is_placeholder, work_key
+from circstat.plans._sql import PARSED_EXPORT
+from circstat.plans.corrections import current_versions
 from circstat.plans.events import dedupe_item_events
-from circstat.sources.tables import catalog_titles, item_checkouts, monthly_checkouts
+from circstat.sources.tables import RECORD_COLUMNS, catalog_titles, item_checkouts, monthly_checkouts
 
 
 def work_level_totals(export: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -71,56 +73,46 @@ def work_level_totals(export: DataFrame, catalog: DataFrame) -> DataFrame:
 def reconcile_events_with_export(events: DataFrame, export: DataFrame, catalog: DataFrame) -> DataFrame:
     """Physical checkout events against the export's physical counts, per work key and month.
 
-    Events take the work key of their catalog record's title; export rows of
-    usage class Physical take the key of their title. Both sides are
-    aggregated per (key, year, month) before a full outer join; rows where
-    the two counts differ are listed with which side is missing.
-    Events whose record is missing from the catalog have no key and are
-    reported under a null key.
+    Of the export, the current version of every record counts, so a
+    correction replaces what it corrects. Events are counted per record and
+    month before they take the work key of the record's title; export rows
+    take the key of theirs. Rows where the two counts differ are listed with
+    the side that has them. Events without a catalog title and export rows
+    without a title have a null key; the two are never set against each
+    other.
     """
     titled = catalog.select("bib_id", work_key("title").alias("key"))
+    months = [F.year("checkout_at").alias("checkout_year"), F.month("checkout_at").alias("checkout_month")]
     ev = (
-        dedupe_item_events(events)
+        dedupe_item_events(events, "bib_id", "checkout_at")
+        .groupBy("bib_id", *months)
+        .agg(F.count("*").alias("n"))
         .join(titled, "bib_id", "left")
-        .groupBy(
-            "key",
-            F.year("checkout_at").alias("checkout_year"),
-            F.month("checkout_at").alias("checkout_month"),
-        )
-        .agg(F.count("*").alias("event_checkouts"))
+        .groupBy("key", "checkout_year", "checkout_month")
+        .agg(F.sum("n").alias("event_checkouts"))
     )
+    physical = export.where((F.col("usage_class") == F.lit("Physical")) & valid_month())
     per_title = (
-        counted(export)
-        .where((F.col("usage_class") == F.lit("Physical")) & valid_month())
+        counted(current_versions(physical))
         .groupBy("title", "checkout_year", "checkout_month")
         .agg(F.sum("checkouts_n").alias("t"))
     )
-    # One row per title with its months (bounded by the calendar): the key is
-    # computed once per title, before the months are exploded again.
-    months = per_title.groupBy("title").agg(
-        F.collect_list(F.struct("checkout_year", "checkout_month", "t")).alias("ms")
-    )
     ex = (
-        months.withColumn("key", work_key("title"))
-        .select("key", F.explode("ms").alias("m"))
-        .groupBy("key", F.col("m.checkout_year").alias("checkout_year"), F.col("m.checkout_month").alias("checkout_month"))
-        .agg(F.coalesce(F.sum("m.t"), F.lit(0)).cast("bigint").alias("export_checkouts"))
+        per_title.groupBy(work_key("title").alias("key"), "checkout_year", "checkout_month")
+        .agg(F.coalesce(F.sum("t"), F.lit(0)).cast("bigint").alias("export_checkouts"))
     )
     keys = ["key", "checkout_year", "checkout_month"]
-    joined = ev.alias("ev").join(
-        ex.alias("ex"),
-        [F.col(f"ev.{k}").eqNullSafe(F.col(f"ex.{k}")) for k in keys],
-        "full",
-    )
-    out = joined.select(
-        *[F.coalesce(F.col(f"ev.{k}"), F.col(f"ex.{k}")).alias(k) for k in keys],
-        F.coalesce(F.col("ev.event_checkouts"), F.lit(0)).alias("event_checkouts"),
-        F.coalesce(F.col("ex.export_checkouts"), F.lit(0)).cast("bigint").alias("export_checkouts"),
-        F.when(F.col("ex.checkout_year").isNull(), F.lit("events_only"))
-        .when(F.col("ev.checkout_year").isNull(), F.lit("export_only"))
-        .otherwise(F.lit("both"))
+    out = ev.join(ex, keys, "full").select(
+        F.col("key").alias("work_key"),
+        "checkout_year",
+        "checkout_month",
+        F.coalesce("event_checkouts", F.lit(0)).alias("event_checkouts"),
+        F.coalesce("export_checkouts", F.lit(0)).alias("export_checkouts"),
+        F.when(F.col("export_checkouts").isNull(), "events_only")
+        .when(F.col("event_checkouts").isNull(), "export_only")
+        .otherwise("both")
         .alias("present_in"),
-    ).withColumnRenamed("key", "work_key")
+    )
     return out.withColumn("difference", F.col("event_checkouts") - F.col("export_checkouts")).where(
         F.col("difference") != 0
     )
@@ -155,15 +147,8 @@ def work_key_sql(col: str) -> str:
     return f"NULLIF({t}, '')"
 
 
-_PARSED = """parsed AS (
-  SELECT *,
-         CASE WHEN regexp_full_match(trim(replace(checkouts, ',', ''), ' '), '[+-]?[0-9]+')
-              THEN TRY_CAST(trim(replace(checkouts, ',', ''), ' ') AS INTEGER) END AS n
-  FROM monthly_checkouts
-)"""
-
 WORK_LEVEL_TOTALS_SQL = f"""
-WITH {_PARSED}, w AS (
+WITH {PARSED_EXPORT}, w AS (
   SELECT {work_key_sql("title")} AS work, title, material_type, n FROM parsed
   WHERE title IS NOT NULL AND title <> '<Unknown Title>' AND NOT starts_with(title, 'Uncataloged')
 ), t AS (SELECT work, title, COALESCE(SUM(n), 0) AS t FROM w WHERE work IS NOT NULL GROUP BY 1, 2),
@@ -177,7 +162,12 @@ GROUP BY w.work, top.top_title, top.n_spellings, rec.n_records
 """
 
 RECONCILE_EVENTS_WITH_EXPORT_SQL = f"""
-WITH {_PARSED},
+WITH {PARSED_EXPORT},
+current_rows AS (
+  SELECT * FROM parsed
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY {", ".join(RECORD_COLUMNS)}
+                             ORDER BY published_at DESC, n DESC NULLS LAST, checkouts DESC NULLS LAST) = 1
+),
 ev AS (
   SELECT {work_key_sql("c.title")} AS work_key, CAST(year(e.checkout_at) AS INTEGER) AS checkout_year,
          CAST(month(e.checkout_at) AS INTEGER) AS checkout_month, COUNT(*) AS event_checkouts
@@ -186,7 +176,7 @@ ev AS (
 ), ex AS (
   SELECT {work_key_sql("title")} AS work_key, checkout_year, checkout_month,
          CAST(COALESCE(SUM(n), 0) AS BIGINT) AS export_checkouts
-  FROM parsed WHERE usage_class = 'Physical' AND checkout_year IS NOT NULL AND checkout_month BETWEEN 1 AND 12
+  FROM current_rows WHERE usage_class = 'Physical' AND checkout_year IS NOT NULL AND checkout_month BETWEEN 1 AND 12
   GROUP BY 1, 2, 3
 ), j AS (
   SELECT COALESCE(ev.work_key, ex.work_key) AS work_key, COALESCE(ev.checkout_year, ex.checkout_year) AS checkout_year,
@@ -194,7 +184,7 @@ ev AS (
          COALESCE(ev.event_checkouts, 0) AS event_checkouts, COALESCE(ex.export_checkouts, 0) AS export_checkouts,
          CASE WHEN ex.checkout_year IS NULL THEN 'events_only' WHEN ev.checkout_year IS NULL THEN 'export_only'
               ELSE 'both' END AS present_in
-  FROM ev FULL OUTER JOIN ex ON ev.work_key IS NOT DISTINCT FROM ex.work_key
+  FROM ev FULL OUTER JOIN ex ON ev.work_key = ex.work_key
     AND ev.checkout_year = ex.checkout_year AND ev.checkout_month = ex.checkout_month
 )
 SELECT *, event_checkouts - export_checkouts AS difference FROM j WHERE event_checkouts <> export_checkouts

@@ -202,6 +202,29 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def publish_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Store a set of tables that belong together as a new run under ``out_dir``, and return them as stored.
+
+    The run becomes current when all its tables are written, so readers
+    never see tables of two runs side by side.
+    """
+    run = new_version()
+    stored = {}
+    for name, table in tables.items():
+        path = f"{out_dir}/tables/run={run}/{name}"
+        table.write.parquet(path)
+        spark = table.sparkSession
+        stored[name] = spark.read.schema(table.schema).parquet(path)
+    spark.createDataFrame([(run,)], "run bigint").coalesce(1).write.mode("append").parquet(f"{out_dir}/_runs")
+    return stored
+
+
+def read_published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of the latest complete run that :func:`publish_tables` stored under ``out_dir``."""
+    run = spark.read.parquet(f"{out_dir}/_runs").agg(F.max("run")).collect()[0][0]
+    return spark.read.parquet(f"{out_dir}/tables/run={run}/{name}")
+
+
 def write_run(spark: SparkSession, df: DataFrame, out_dir: str, partition_cols: Sequence[str]) -> int:
     """Write ``df`` as a new run under ``out_dir`` and make it the current run.
 

@@ -14,8 +14,9 @@ scheduled runs; otherwise the query keeps running until stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +46,19 @@ def _file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger
     )
 
 
+def _held(merge: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``merge`` over a batch that is computed once, however often it is read."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return once
+
+
 def _run(writer, available_now: bool) -> StreamingQuery:
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     if available_now:
@@ -77,7 +91,7 @@ def incremental_export_load(
         merge_current_versions(spark, batch, table, buckets, return_table=False)
 
     stream = _file_stream(spark, source, export_schema(), max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_held(merge)).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -176,7 +190,7 @@ def event_stream_monthly_rollup(
         replace_partitions(spark, rollup, rollup_table, "period", return_table=False)
 
     stream = _file_stream(spark, source, event_schema(), max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_held(merge)).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
@@ -230,7 +244,7 @@ def streaming_branch_hourly_counts(
         )
         merge_into(spark, rows, table, "period", resolve, return_table=False)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_held(merge)).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 

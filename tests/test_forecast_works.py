@@ -54,7 +54,9 @@ def test_profiles_on_made_up_titles(spark):
             rows.append((title, "BOOK", 2010, m, str(n)))
     df = spark.createDataFrame(rows, "title string, material_type string, checkout_year int, checkout_month int, "
                                      "checkouts string")
-    got = {r.title: r.profile for r in forecast.seasonal_profile_clusters(df, k=2).collect()}
+    found = forecast.seasonal_profile_clusters(df, k=4).collect()
+    assert len({r.cluster for r in found}) == 4
+    got = {r.title: r.profile for r in found}
     assert got == {"Snow Story": "holiday", "Beach Days": "summer", "Even Steven": "flat",
                    "Homework Help": "school-term"}
 
@@ -65,6 +67,8 @@ def test_test_data_holiday_titles(spark, sf001):
         "A Snowfall for Pip", "It's Lantern Night, Little Owl")).collect()}
     assert main == {"A Snowfall for Pip": "holiday", "It's Lantern Night, Little Owl": "holiday"}
     assert out.count() == out.select("title").distinct().count()
+    named = out.groupBy("cluster").agg(F.count_distinct("profile").alias("n"))
+    assert {r.n for r in named.collect()} == {1}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])

@@ -8,7 +8,7 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from circstat.operators import graph
-from circstat.operators.calendar import month_span, month_span_per_group
+from circstat.operators.calendar import every_month_per_group
 from circstat.operators.graph import connected_components, star_edges
 from circstat.operators.ranking import top_k, top_k_per_group
 from circstat.operators.shares import kept_mix
@@ -29,11 +29,10 @@ def test_top_k_per_group_keeps_every_group(spark):
 
 
 def test_month_span_fills_gaps(spark):
-    df = spark.createDataFrame([(24000,), (24003,), (24003,)], "idx int")
-    assert [r.idx for r in month_span(df).orderBy("idx").collect()] == [24000, 24001, 24002, 24003]
-    per_group = spark.createDataFrame([("a", 24000), ("b", 24002)], "g string, idx int")
-    got = sorted((r.g, r.idx) for r in month_span_per_group(per_group, "g").collect())
-    assert got == [(g, i) for g in ("a", "b") for i in (24000, 24001, 24002)]
+    per_group = spark.createDataFrame([("a", 24000, 5), ("b", 24002, 7), ("b", 24003, 1)], "g string, idx int, n int")
+    got = {(r.g, r.idx): r.n for r in every_month_per_group(per_group, "g", "n").collect()}
+    filled = {(g, i): 0 for g in ("a", "b") for i in range(24000, 24004)}
+    assert got == filled | {("a", 24000): 5, ("b", 24002): 7, ("b", 24003): 1}
 
 
 def test_kept_mix_uses_both_denominators(spark):

@@ -8,8 +8,8 @@ import re
 
 import pytest
 
-from circstat.plans import catalog, profile, quality, seasonality, titles, totals, trends
-from circstat.sources.tables import monthly_checkouts
+from circstat.plans import catalog, demand, events, forecast, holdings, lifecycle, profile, quality, seasonality, titles, totals, trends
+from circstat.sources.tables import collection_inventory, item_checkouts, monthly_checkouts
 
 # Seasonal titles that the test tables are known to contain.
 PHRASES = ["A Snowfall for Pip", "It's Lantern Night, Little Owl"]
@@ -21,6 +21,12 @@ ONE_SCAN = {
     "material_share_by_month": trends.material_share_by_month,
     "material_mix_trends": trends.material_mix_trends,
     "material_year_pivot": trends.material_year_pivot,
+    "monthly_total_series": trends.monthly_total_series,
+    "material_moving_average": trends.material_moving_average,
+    "format_lifecycle": lifecycle.format_lifecycle,
+    "monthly_demand_forecast": forecast.monthly_demand_forecast,
+    "demand_concentration_by_year": demand.demand_concentration_by_year,
+    "circulation_breaks": demand.circulation_breaks,
     "monthly_pattern_strength": trends.monthly_pattern_strength,
     "basic_statistics_report": profile.basic_statistics_report,
     "uncataloged_share": totals.uncataloged_share,
@@ -66,6 +72,17 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     seasonal = _formatted(seasonality.title_seasonality(monthly_checkouts(spark, sf001), PHRASES))
     assert "In(material_type, [BOOK,VIDEODISC])" in seasonal
     assert "StringContains(title,A Snowfall for Pip)" in seasonal
+    statement = _formatted(seasonality.title_seasonality_sql(spark, monthly_checkouts(spark, sf001), PHRASES))
+    assert "In(material_type, [BOOK,VIDEODISC])" in statement
+    assert "StringContains(title,A Snowfall for Pip)" in statement
+
+
+def test_events_are_filtered_first_and_never_sorted(spark, sf001):
+    stock, lent = collection_inventory(spark, sf001), item_checkouts(spark, sf001)
+    balance = _formatted(lifecycle.branch_collection_balance(stock, lent))
+    assert re.search(r"PushedFilters: \[[^\]]*(IsNotNull\(checkout_at\)|checkout_at)", balance), balance
+    for frame in (events.dedupe_item_events(lent), events.events_by_branch_month(lent), holdings.holdings_changes(stock)):
+        assert "SortAggregate" not in _final_plan(frame)
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):

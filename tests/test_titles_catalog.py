@@ -89,6 +89,24 @@ def test_stratified_sample_bounds(spark, request, folder):
     assert sample.exceptAll(export).count() == 0
 
 
+def test_stratified_sample_is_never_unlucky_and_ignores_file_splits(spark, sf001):
+    export = monthly_checkouts(spark, sf001)
+    n = {r.material_type: r["count"] for r in export.groupBy("material_type").count().collect()}
+    for seed in range(20):
+        sample = titles.stratified_sample_by_material(export, 0.01, seed)
+        k = {r.material_type: r["count"] for r in sample.groupBy("material_type").count().collect()}
+        for material, size in n.items():
+            assert abs(k.get(material, 0) - size * 0.01) <= 3 * math.sqrt(size * 0.01 * 0.99) + 1, (seed, material)
+    whole = sorted(map(str, sample.collect()))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+        again = titles.stratified_sample_by_material(monthly_checkouts(spark, sf001), 0.01, seed)
+        assert sorted(map(str, again.collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_isbn_components_against_brute_force(spark, odd_dir):
     export = monthly_checkouts(spark, odd_dir)
     got = {r.title: (r.component, r.component_size) for r in catalog.title_isbn_components(export).collect()}
