@@ -125,7 +125,7 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
             inner = opened.decode("utf-8")
         except UnicodeDecodeError:
             continue
-        if not inner or not inner.translate({9: 32, 10: 32, 13: 32}).isprintable():
+        if not inner:
             continue
         if opened is data:
             widths = np.array([len(c.encode("utf-8")) for c in inner])

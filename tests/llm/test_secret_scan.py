@@ -47,6 +47,13 @@ def test_places_inside_base64_are_exact():
     assert (at, end) == (start * 4 // 3, -(-(len(inner) - 1) * 4 // 3))
 
 
+@pytest.mark.parametrize("odd", ["\ufeff", "\u00a0", "\u3000", "\u200d", "\f", "\0", "\x1b[0m"])
+def test_unprintable_characters_hide_nothing(odd):
+    inner = f"{odd}first line\n{KEY}\n"
+    for data in (inner.encode(), gzip.compress(inner.encode())):
+        assert [s[0] for s in scan.find_secrets(b64(data))] == ["assign"]
+
+
 def test_open_secrets_match_the_plain_patterns():
     rng = random.Random(4)
     bits = ["token", "Secret", "PASSWD", "ſecret", "=", ": ", '"', "abc", "AKIA", "ABCDEFGH12345678", "0f" * 12, "0f" * 11, " ", "\n", "ß", "api-key", "apikey"]
