@@ -91,50 +91,87 @@ def _unescaped(layer: Layer, pattern: re.Pattern, piece: Callable) -> Iterator[L
         yield "".join([*parts, text[done:]]), starts[np.concatenate([*firsts, rest])], ends[np.concatenate([*lasts, rest])]
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """``data`` decompressed, itself if it isn't compressed, or None if it is larger than a layer may be."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-        tool = zlib.decompressobj(wbits=47)
-    elif data[:3] == b"BZh":
-        tool = bz2.BZ2Decompressor()
-    else:
-        return data
-    try:
-        out = tool.decompress(data, LARGEST_LAYER + 1)
-    except (zlib.error, OSError):
-        return data
-    return out if len(out) <= LARGEST_LAYER else None
+def _streams(data: bytes) -> tuple[bytes | None, bytes]:
+    """The joined contents of the compressed streams that ``data`` begins with, and what follows them.
+
+    The contents are None if they are larger than a layer may be, and empty if there is no such stream.
+    """
+    parts, size = [], 0
+    while True:
+        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
+            tool = zlib.decompressobj(wbits=47)
+        elif data[:3] == b"BZh":
+            tool = bz2.BZ2Decompressor()
+        else:
+            break
+        try:
+            part = tool.decompress(data, LARGEST_LAYER + 1 - size)
+        except (zlib.error, OSError):
+            break
+        if not part and not tool.eof:
+            break
+        parts.append(part)
+        size += len(part)
+        if size > LARGEST_LAYER:
+            return None, b""
+        data = tool.unused_data
+    return b"".join(parts), data
+
+
+def _unpacked(data: bytes) -> Iterator[tuple[bytes | None, int, int]]:
+    """What is left of ``data`` when nothing in it is compressed any more, each part with the bytes of ``data`` that hold it.
+
+    None stands for a part that is larger than a layer may be.
+    """
+    work, seen = [(data, 0, len(data))], {data}
+    while work:
+        part, begin, end = work.pop()
+        inner, rest = _streams(part)
+        if inner is None:
+            yield None, begin, end
+        elif len(rest) == len(part):
+            yield part, begin, end
+        else:
+            # Only what follows the streams of ``data`` itself has a place of its own in it.
+            border = end - len(rest) if part is data else end
+            for new in ((inner, begin, border), (rest, border if part is data else begin, end)):
+                if new[0] and new[0] not in seen:
+                    seen.add(new[0])
+                    work.append(new)
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
     """Texts encoded in the layer's base64 runs, compressed or not; None as text marks an oversized one."""
     text, starts, ends = layer
     for m in RUN.finditer(text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
-        if len(run) % 4 == 1:
-            continue
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-        except binascii.Error:
-            continue
-        opened = _unpacked(data)
-        if opened is None:
-            yield None, starts[m.start() : m.start() + 1], ends[m.end() - 1 : m.end()]
+        for inner, first, last in _opened(m[0]):
+            yield inner, starts[m.start() + first], ends[m.start() + last]
+
+
+def _opened(run: str) -> Iterator[Layer]:
+    """The texts that a base64 run encodes, with the first and last character of the run that hold each of theirs."""
+    bare = run.rstrip("=").translate({45: 43, 95: 47})
+    if len(bare) % 4 == 1:
+        return
+    try:
+        data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
+    except binascii.Error:
+        return
+    for part, begin, end in _unpacked(data):
+        first, last = begin * 4 // 3, (len(run) if end == len(data) else (end * 4 + 2) // 3) - 1
+        if part is None:
+            yield None, np.array([first]), np.array([last])
             continue
         try:
-            inner = opened.decode("utf-8")
+            inner = part.decode("utf-8")
         except UnicodeDecodeError:
             continue
-        if not inner:
-            continue
-        if opened is data:
+        if part is data:
             widths = np.array([len(c.encode("utf-8")) for c in inner])
             stops = np.cumsum(widths)
-            first = m.start() + (stops - widths) * 4 // 3
-            last = np.minimum(m.start() + (stops * 4 + 2) // 3, m.end()) - 1
-        else:
-            first, last = np.full(len(inner), m.start()), np.full(len(inner), m.end() - 1)
-        yield inner, starts[first], ends[last]
+            yield inner, (stops - widths) * 4 // 3, np.minimum((stops * 4 + 2) // 3, len(run)) - 1
+        elif inner:
+            yield inner, np.full(len(inner), first), np.full(len(inner), last)
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import hashlib
 import random
@@ -54,6 +55,24 @@ def test_unprintable_characters_hide_nothing(odd):
         assert [s[0] for s in scan.find_secrets(b64(data))] == ["assign"]
 
 
+@pytest.mark.parametrize("pack", [
+    lambda s: gzip.compress(gzip.compress(s)),
+    lambda s: zlib.compress(bz2.compress(gzip.compress(s))),
+    lambda s: gzip.compress(b"first part") + gzip.compress(s),
+    lambda s: bz2.compress(s[:9]) + bz2.compress(s[9:]),
+    lambda s: gzip.compress(gzip.compress(b"") + bz2.compress(s)),
+    lambda s: gzip.compress(b"first part") + s,
+])
+def test_every_compressed_stream_is_opened(pack):
+    assert [s[0] for s in scan.find_secrets(b64(pack(KEY.encode())))] == ["assign"]
+
+
+def test_oversized_streams_are_reported():
+    half = zlib.compress(b"a" * (scan.LARGEST_LAYER // 2 + 9), 9)
+    for data in (half + half, gzip.compress(half + half)):
+        assert [s[0] for s in scan.find_secrets(b64(data))] == ["oversized"]
+
+
 def test_open_secrets_match_the_plain_patterns():
     rng = random.Random(4)
     bits = ["token", "Secret", "PASSWD", "ſecret", "=", ": ", '"', "abc", "AKIA", "ABCDEFGH12345678", "0f" * 12, "0f" * 11, " ", "\n", "ß", "api-key", "apikey"]
