@@ -16,6 +16,7 @@ import bz2
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import accumulate, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,15 @@ ASSIGN = re.compile(
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Long runs without a blank; access keys, hex strings and base64 data are all of this kind.
-RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+# Long runs without a blank; access keys and hex strings are of this kind.
+RUN = re.compile(r"[A-Za-z0-9]{20,}")
+# The shortest secret, such as token=abcdef, has this many characters in base64.
+SHORTEST = 16
+# Base64 data: runs on lines that follow one another, or one long run.
+BASE64 = re.compile(
+    r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++|[A-Za-z0-9+/_-]{16,}+)={0,2}"
+)
+LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 
@@ -140,12 +148,52 @@ def _unpacked(data: bytes) -> Iterator[tuple[bytes | None, int, int]]:
                     work.append(new)
 
 
+def _wraps(lengths: list[int]) -> list[tuple[int, int]]:
+    """Which lines (from, to) may hold one encoding together, the most lines first; each line alone is among them.
+
+    Wrapped data has lines of one length; the first may begin further right
+    and the last may be shorter. A word on the line before or after it looks
+    just like that, so the lines count with and without these two.
+    """
+    found = {(k, k + 1) for k in range(len(lengths))}
+    for _, group in groupby(range(len(lengths)), lengths.__getitem__):
+        begin, *others = group
+        last = begin + len(others)
+        begins = {begin, max(0, begin - 1)}
+        ends = {last + 1} | ({last + 2} if last + 1 < len(lengths) and lengths[last + 1] < lengths[last] else set())
+        found |= set(product(begins, ends))
+    return sorted(found, key=lambda lines: (lines[0] - lines[1], lines))
+
+
 def _decoded(layer: Layer) -> Iterator[Layer]:
-    """Texts encoded in the layer's base64 runs, compressed or not; None as text marks an oversized one."""
+    """Texts encoded in the layer's base64 data, wrapped or not, compressed or not; None as text marks an oversized one."""
     text, starts, ends = layer
-    for m in RUN.finditer(text):
-        for inner, first, last in _opened(m[0]):
-            yield inner, starts[m.start() + first], ends[m.start() + last]
+    for m in BASE64.finditer(text):
+        if m.end() - m.start() < SHORTEST:
+            continue
+        lines = [line.span() for line in LINE.finditer(text, *m.span())]
+        lengths = [end - start for start, end in lines]
+        borders = [0, *accumulate(lengths)]
+        if borders[-1] < SHORTEST:
+            continue
+        # Per line, the decoded stretches it is in: their last line, first character and the places where secrets begin.
+        inside: list[list[tuple[int, int, set[int]]]] = [[] for _ in lines]
+        for begin, end in _wraps(lengths):
+            if borders[end] - borders[begin] < SHORTEST:
+                continue
+            wider = [known for to, at, known in inside[begin] if to >= end and (borders[begin] - at) % 4 == 0]
+            if wider and end - begin > 1:
+                continue
+            places = np.concatenate([np.arange(*line) for line in lines[begin:end]])
+            for inner, first, last in _opened("".join(text[slice(*line)] for line in lines[begin:end])):
+                first, last = places[first], places[last]
+                known = {int(first[s[1]]) for s in plain_spans(inner) if s[0] != "hex"} if inner else set()
+                # A line that was decoded with its neighbours only counts alone if a secret of its own begins there.
+                if wider and known <= set().union(*wider):
+                    continue
+                for k in range(begin, end):
+                    inside[k].append((end, borders[begin], known))
+                yield inner, starts[first], ends[last]
 
 
 def _opened(run: str) -> Iterator[Layer]:
@@ -182,7 +230,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     """
     text = text or ""
     found = {span: 0 for span in plain_spans(text)}
-    if "%" in text or "\\u" in text or RUN.search(text):
+    if "%" in text or "\\u" in text or BASE64.search(text):
         whole = np.arange(len(text))
         work, seen = [((text, whole, whole + 1), 0)], {text}
         while work:

@@ -73,6 +73,33 @@ def test_oversized_streams_are_reported():
         assert [s[0] for s in scan.find_secrets(b64(data))] == ["oversized"]
 
 
+def test_the_shortest_secret_is_decoded():
+    assert scan.find_secrets(f"see {b64(b'token=abcdef')} there") == [("assign", 4, 20, 1)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    "])
+@pytest.mark.parametrize("width", [20, 64, 76])
+@pytest.mark.parametrize("around", [("", ""), ("-----BEGIN DATA-----\n", "\n-----END DATA-----"), ("as follows\n", "\nRegards"), ("data: ", "\n\nword")])
+def test_wrapped_base64_is_joined(width, end, around):
+    rng = random.Random(width)
+    for pad in range(120):
+        lead = "".join(rng.choice("abc xyz.") for _ in range(pad)) + " "
+        for data in (f"{lead}{KEY} and more".encode(), gzip.compress(f"{rng.random()} {lead}{KEY}".encode())):
+            coded = b64(data)
+            text = around[0] + end.join(coded[k : k + width] for k in range(0, len(coded), width)) + around[1]
+            ((kind, start, stop, layer),) = scan.find_secrets(text)
+            assert (kind, layer) == ("assign", 1)
+            assert len(around[0]) <= start < stop <= len(text) - len(around[1])
+            if data[:2] != b"\x1f\x8b":
+                held = "".join(text[start:stop].split())
+                assert held == coded[len(lead) * 4 // 3 : -(-(len(lead) + len(KEY) - 1) * 4 // 3)]
+
+
+def test_encoded_secrets_on_lines_of_their_own_stay_apart():
+    lines = [b64(s) for s in (b"password=hunter2xy", b"token=abcdefgh1234", b"secret=abcdef12", b"token=abcdef")]
+    assert {s[1] for s in scan.find_secrets("\n".join(lines))} == {0, 25, 50, 71}
+
+
 def test_open_secrets_match_the_plain_patterns():
     rng = random.Random(4)
     bits = ["token", "Secret", "PASSWD", "ſecret", "=", ": ", '"', "abc", "AKIA", "ABCDEFGH12345678", "0f" * 12, "0f" * 11, " ", "\n", "ß", "api-key", "apikey"]
