@@ -4,7 +4,8 @@ Texts and notices are seen as runs of five words. Overlapping windows of a
 few runs slide over each text; in every band one hash function picks the
 window's smallest run. A window that shares a run with a notice agrees with
 one of the notice's windows in some band almost surely; all others, nearly
-every window of a text, end here. The runs of the windows that stay are
+every window of a text, end here. Notices of a single run are looked up by
+that run itself, so none is missed. The runs of the windows that stay are
 gathered by document, notice and place, and the notice counts if they hold
 enough of its runs.
 
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 5
 CONTAINED = 0.8
-# A window has WINDOW runs and the next one starts STEP runs later, so each run is in two windows. A notice of a
-# single run agrees with one of them in some band with probability 1 - (3/4) ** (2 * BANDS), over 0.9999.
+# A window has WINDOW runs and the next one starts STEP runs later, so each run is in two windows. The first or last
+# run of a notice of several is missed if neither agrees in any band: (1/4) ** BANDS * (3/4) ** BANDS or less, and for
+# a notice of two runs (1/2) ** BANDS * (3/4) ** BANDS, under one in a million.
 WINDOW, STEP, BANDS = 4, 2, 16
 
 # License notices as they stand in files and on web pages: identifier, wording.
@@ -55,26 +57,30 @@ def _words(text: Column) -> Column:
 
 
 def _windows(texts: DataFrame, step: int) -> DataFrame:
-    """The windows of ``texts`` (column ``words``, replaced) by band: ``at``, the first word's place, its runs and ``low``.
+    """The windows of ``texts`` (column ``words``, replaced) by ``band``: ``at``, the first word's place, its runs and ``low``.
 
-    A band's ``low`` is the window's smallest run under an order of its own:
-    runs are hashes, so flipping some of their bits reorders them.
+    A band's ``low`` is the smallest hash of a run and the band's number. Two
+    more bands hold the window's first two runs as they are; every run of a
+    text is among them. The first windows begin before the text, so its first
+    runs are in as many windows as all others.
     """
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    before = WINDOW - step
+    hashes = F.concat(F.array_repeat(F.lit(None).cast("bigint"), before), F.transform("words", lambda word: F.xxhash64(word)))
     starts = F.sequence(F.lit(0), F.greatest(F.size("hashes") - RUN_WORDS, F.lit(0)), F.lit(step))
-    cut = F.transform(starts, lambda at: F.struct(at.alias("at"), F.slice("hashes", at + 1, WINDOW + RUN_WORDS - 1).alias("held")))
+    cut = F.transform(starts, lambda at: F.struct((at - before).alias("at"), F.slice("hashes", at + 1, WINDOW + RUN_WORDS - 1).alias("held")))
     others = [c for c in texts.columns if c != "words"]
     placed = texts.select(*others, hashes.alias("hashes")).select(*others, F.inline(cut))
     runs = []
     for k in range(WINDOW):
         parts = [F.get("held", F.lit(k + n)) for n in range(RUN_WORDS)]
-        # A window at the end of a text is filled up with its first run.
-        runs.append(F.xxhash64(*parts) if k == 0 else F.when(parts[-1].isNotNull(), F.xxhash64(*parts)).otherwise(F.col("run0")))
-    placed = placed.where(F.get("held", F.lit(RUN_WORDS - 1)).isNotNull()).withColumn("run0", runs[0])
-    placed = placed.select(*others, "at", "run0", *[run.alias(f"run{k}") for k, run in enumerate(runs) if k])
-    flips = [(0x9E3779B97F4A7C15 * (2 * k + 1) % (1 << 64)) - (1 << 63) for k in range(BANDS)]
-    low = F.least(*[F.col(f"run{k}").bitwiseXOR(F.col("flip")) for k in range(WINDOW)])
-    return placed.withColumn("flip", F.explode(F.array(*map(F.lit, flips)))).withColumn("low", low)
+        runs.append(F.when(parts[0].isNotNull() & parts[-1].isNotNull(), F.xxhash64(*parts)))
+    placed = placed.select(*others, "at", *[run.alias(f"run{k}") for k, run in enumerate(runs)])
+    # A window over an end of a text is filled up with its first run.
+    placed = placed.withColumn("fill", F.coalesce(*[f"run{k}" for k in range(WINDOW)])).where(F.col("fill").isNotNull())
+    placed = placed.select(*others, "at", *[F.coalesce(f"run{k}", "fill").alias(f"run{k}") for k in range(WINDOW)])
+    placed = placed.withColumn("band", F.explode(F.array(*map(F.lit, range(BANDS + 2)))))
+    low = F.least(*[F.xxhash64(f"run{k}", "band") for k in range(WINDOW)])
+    return placed.withColumn("low", F.when(F.col("band") < BANDS, low).when(F.col("band") == BANDS, F.col("run0")).otherwise(F.col("run1")))
 
 
 def find_licenses(
@@ -90,8 +96,10 @@ def find_licenses(
     """
     given = docs.sparkSession.createDataFrame([(k, *n) for k, n in enumerate(notices)], "notice int, license string, wording string")
     known = _windows(given.select("notice", "license", _words(F.col("wording")).alias("words")), 1)
-    templates = known.groupBy("low", "notice").agg(F.min("at").alias("there"))
     wanted = known.groupBy("notice", "license").agg(F.collect_set("run0").alias("runs"))
+    single = wanted.where(F.size("runs") == 1).select("notice")
+    looked_up = known.where(F.col("band") < BANDS).unionByName(known.where(F.col("band") >= BANDS).join(single, "notice", "left_semi"))
+    templates = looked_up.groupBy("low", "notice").agg(F.max("at").alias("there"))
 
     words = _words(F.col(text_col)).alias("words")
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("own"), words)

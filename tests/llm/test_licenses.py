@@ -22,6 +22,12 @@ def test_every_notice_is_found_anywhere(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_short_notices_are_never_missed(spark):
+    rows = [(k, f"{'word ' * (k % 4)}Released under the MIT License by author{k} in year{k} of our{k} time{k}") for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    assert licenses.find_licenses(docs).where("license = 'MIT'").count() == len(rows)
+
+
 def test_changed_notices_count_by_their_share(spark):
     name, wording = max(licenses.NOTICES, key=lambda n: len(n[1]))
     words = wording.split()
