@@ -83,6 +83,20 @@ def _windows(texts: DataFrame, step: int) -> DataFrame:
     return placed.withColumn("low", F.when(F.col("band") < BANDS, low).when(F.col("band") == BANDS, F.col("run0")).otherwise(F.col("run1")))
 
 
+def _without_lookalikes(found: DataFrame) -> DataFrame:
+    """``found`` without the places whose runs all belong to a more complete notice of another license in the same text."""
+    notices = found.groupBy("id", "own", "license", "notice").agg(
+        F.array_distinct(F.flatten(F.collect_set("matched"))).alias("seen"), F.max("share").alias("top"),
+        F.collect_set(F.struct("at_word", "share", "matched")).alias("places"),
+    )
+    texts = notices.groupBy("id", "own").agg(F.collect_list(F.struct("license", "seen", "top", "places")).alias("notices"))
+    rivals = F.transform("notices", lambda n: F.struct(n["license"].alias("license"), n["seen"].alias("seen"), n["top"].alias("top")))
+    places = texts.select("id", rivals.alias("rivals"), F.explode("notices").alias("one"))
+    places = places.select("id", "rivals", "one.license", F.explode("one.places").alias("place")).select("id", "rivals", "license", "place.*")
+    better = F.exists("rivals", lambda n: (n["license"] != F.col("license")) & (n["top"] > F.col("share")) & (F.size(F.array_except("matched", n["seen"])) == 0))
+    return places.where(~better).select("id", "license", "at_word", "share")
+
+
 def find_licenses(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Sequence[tuple[str, str]] = NOTICES,
     contained: float = CONTAINED,
@@ -90,7 +104,9 @@ def find_licenses(
     """Licenses of ``docs``: id, ``license``, ``at_word`` (about where the notice begins) and ``share`` of its runs found.
 
     One row per document and license, for its most complete notice, the
-    first if equal. Null, empty and short texts have none, and notices under
+    first if equal. Where notices of several licenses share their wording, a
+    place counts for the one with the largest share there; equal ones all
+    count. Null, empty and short texts have none, and notices under
     five words find nothing. Equal rows count once. The notices are a short
     list given in code; it is shared with all tasks.
     """
@@ -115,9 +131,10 @@ def find_licenses(
         .groupBy("id", "own", "license", "notice", "stretch")
         .agg(F.min("begin").alias("at_word"), F.first("runs").alias("runs"), F.flatten(F.collect_set("held")).alias("held"))
     )
-    share = F.size(F.array_intersect("runs", "held")) / F.size("runs")
-    found = gathered.select("id", "license", "at_word", share.alias("share")).where(F.col("share") >= contained)
-    best = found.groupBy("id", "license").agg(F.max_by(F.struct("at_word", "share"), F.struct("share", -F.col("at_word"))).alias("best"))
+    matched = F.array_intersect("runs", "held").alias("matched")
+    found = gathered.select("id", "own", "license", "notice", "at_word", matched, F.size("runs").alias("size"))
+    found = found.withColumn("share", F.size("matched") / F.col("size")).where(F.col("share") >= contained)
+    best = _without_lookalikes(found).groupBy("id", "license").agg(F.max_by(F.struct("at_word", "share"), F.struct("share", -F.col("at_word"))).alias("best"))
     return best.select(F.col("id").alias(id_col), "license", "best.*")
 
 

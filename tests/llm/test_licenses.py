@@ -17,8 +17,7 @@ def test_every_notice_is_found_anywhere(spark):
     rows += [(1003, "filler " * 50_000 + "Licensed under CC BY-NC 4.0", ""), (1003, "filler " * 50_000 + "Licensed under CC BY-NC 4.0", "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, license string")
     found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
-    assert want <= found
-    assert {f for f in found if f[0] is None or f[0] >= 1000} == {(None, "MIT"), (1003, "CC-BY-NC-4.0")}
+    assert found == want | {(None, "MIT"), (1003, "CC-BY-NC-4.0")}
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
@@ -28,6 +27,17 @@ def test_short_notices_are_never_missed(spark):
     assert licenses.find_licenses(docs).where("license = 'MIT'").count() == len(rows)
 
 
+def test_lookalike_notices_count_where_they_stand(spark):
+    old, new = (next(w for name, w in licenses.NOTICES if name == wanted and w.startswith("This program")) for wanted in ("GPL-2.0", "GPL-3.0"))
+    apart = " other words" * 100 + " "
+    edited = new.replace("This program is", "This tool is")
+    texts = [old, new, old + apart + new, old + " " + new, old + apart + edited, new + apart + new]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()}
+    both = {(k, name) for k in (2, 3, 4) for name in ("GPL-2.0", "GPL-3.0")}
+    assert found == {(0, "GPL-2.0"), (1, "GPL-3.0"), (5, "GPL-3.0")} | both
+
+
 def test_changed_notices_count_by_their_share(spark):
     name, wording = max(licenses.NOTICES, key=lambda n: len(n[1]))
     words = wording.split()
