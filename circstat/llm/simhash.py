@@ -161,10 +161,19 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id; rows without id stay."""
-    found = near_duplicates(docs, id_col, text_col, words, bits)
-    others = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id, of equal ids any one.
+
+    Rows are told apart by a number of their own, so ids may repeat or be
+    missing; a row without id only stays if its whole group has none.
+    """
+    number = max(docs.columns, key=len) + "_number"  # longer than every name in use
+    numbered = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(numbered, number, text_col, words, bits).select(F.col(number).alias("row"), "component_id")
+    rows = numbered.select(F.col(number).alias("row"), F.col(id_col).alias("id")).join(groups, "row")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    shared = rows.groupBy("component_id").agg(F.count("*").alias("n"), first).where("n > 1")
+    others = rows.join(shared, "component_id").where(F.col("row") != F.col("first.row")).select(F.col("row").alias(number))
+    return numbered.join(others, number, "left_anti").select(docs.columns)
 
 
 def near_duplicates_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,4 +70,12 @@ def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(5, "same words here", None), (5, "same words here", None), (None, "x", None)], SCHEMA)
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
     assert sorted(r.component_id or -1 for r in simhash.near_duplicates(docs).collect()) == [-1, 5, 5]
-    assert simhash.drop_near_duplicates(docs).count() == 3
+    assert sorted(r.text for r in simhash.drop_near_duplicates(docs).collect()) == ["same words here", "x"]
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up ids that repeat or are missing: id 2 has a copy of another text and a text of its own.
+    rows = [(1, "a b c d"), (2, "a b c d"), (2, "quite another text"), (None, "no id at all"), (None, "no id at all"), (None, "a b c d"), (3, "last one"), (3, "last one")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], SCHEMA)
+    kept = sorted((r.doc_id or 0, r.text) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == [(0, "no id at all"), (1, "a b c d"), (2, "quite another text"), (3, "last one")]
