@@ -167,8 +167,13 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def keep_known_languages(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
-    """``docs`` without the rows that have no language (``und``); the model is fitted on ``labelled`` (default: ``docs``)."""
+    """``docs`` without the rows that have no language (``und``); the model is fitted on ``labelled`` (default: ``docs``).
+
+    If there are no labels to learn from, every text with a letter stays.
+    """
     model = fit((docs if labelled is None else labelled).where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

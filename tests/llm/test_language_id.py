@@ -35,3 +35,9 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id or 0 for r in lang.keep_known_languages(docs, docs).collect()) == [0, 1, 2, 6]
     unlabelled = lang.identify(docs, lang.fit(docs.limit(0)))
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
+
+
+def test_without_labels_every_text_with_letters_stays(spark):
+    rows = [(0, "some words", None), (1, None, "en"), (2, "12 - 3!", None), (3, "", None), (4, "слово", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in lang.keep_known_languages(docs).collect()) == [0, 4]
