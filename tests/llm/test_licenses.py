@@ -2,8 +2,71 @@
 
 from __future__ import annotations
 
+import os
+import random
+import re
+
+import pytest
+
 from circstat.llm import licenses
 
+# Full license texts as Linux systems keep them.
+TEXTS = "/usr/share/common-licenses"
+OWN_TEXTS = {
+    "Apache-2.0": {"Apache-2.0"}, "BSD": {"BSD-3-Clause"}, "GPL-1": set(), "GPL-2": {"GPL-2.0"}, "GPL-3": {"GPL-3.0"}, "LGPL-2": {"LGPL-2.0"},
+    "LGPL-2.1": {"LGPL-2.1"}, "LGPL-3": {"LGPL-3.0"}, "MPL-1.1": {"MPL-1.1"}, "MPL-2.0": {"MPL-2.0"}, "Artistic": set(), "GFDL-1.3": set(),
+}
+
+
+@pytest.mark.skipif(not os.path.isdir(TEXTS), reason="this system keeps no license texts")
+def test_full_texts_give_their_own_license_only(spark):
+    rows = []
+    for name in OWN_TEXTS:
+        with open(os.path.join(TEXTS, name), encoding="utf-8") as file:
+            text = file.read()
+        rows += [(name, text), (f"{name}, inside a text", "Some words before. " * 37 + text + " and after" * 50)]
+    found = {}
+    for row in licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert {name: found.get(name, set()) for name, _ in rows} == {name: OWN_TEXTS[name.split(",")[0]] for name, _ in rows}
+
+
+def contained(text: str) -> set[str]:
+    """Licenses by comparing every notice with every stretch of its length, without hashing."""
+
+    def runs(words: list[str]) -> list[tuple]:
+        return [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+
+    def words(text: str) -> list[str]:
+        return [word for word in re.split(r"[\W_]+", text.lower()) if word]
+
+    notices = [(name, runs(words(wording))) for name, wording in licenses.NOTICES]
+    held, found = runs(words(text)), set()
+    for name, notice in notices:
+        wanted = set(notice)
+        own = [wanted - set(other) for license, other in notices if license != name and wanted & set(other) and wanted - set(other)]
+        for at in range(max(1, len(held) - len(notice) + 1)):
+            here = wanted & set(held[at : at + len(notice)])
+            if len(here) >= 0.8 * len(wanted) and all(2 * len(here & marks) >= len(marks) for marks in own):
+                found.add(name)
+    return found
+
+
+def test_licenses_equal_a_search_of_all_stretches(spark):
+    rng = random.Random(2)
+    rows = []
+    for k in range(400):
+        name, wording = rng.choice(licenses.NOTICES)
+        words = wording.split()
+        for at in rng.sample(range(len(words)), rng.choice([0, 0, 1]) * (len(words) > 60)):
+            words[at] = "changed"
+        cut = rng.choice([0, 0, len(words) // 2])
+        rows.append((k, " ".join([*(f"w{rng.random()}" for _ in range(rng.randrange(30))), *words[cut:], "end"] + ["more"] * rng.randrange(9))))
+    found = {}
+    for row in licenses.find_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect():
+        found.setdefault(row.doc_id, set()).add(row.license)
+    assert {k: found.get(k, set()) for k, _ in rows} == {k: contained(text) for k, text in rows}
+
 
 def test_every_notice_is_found_anywhere(spark):
     filler = [f"word{k}" for k in range(60)]
