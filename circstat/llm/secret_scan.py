@@ -12,11 +12,9 @@ from __future__ import annotations
 
 import base64
 import binascii
-import bz2
 import re
-import zlib
 from collections.abc import Callable, Iterator
-from itertools import accumulate, groupby, product
+from itertools import accumulate, chain, groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circstat.llm.batches import text_slices
+from circstat.llm.unpacking import contents, search_bytes
 
-KINDS = ("assign", "access", "hex", "oversized")
+KINDS = ("assign", "access", "hex")
 MASK = "[removed]"
-# Unpacked data beyond this size is not scanned but reported as "oversized": it guards the memory of a task.
+# Unpacked data beyond this size is scanned as a stream, never held as a whole.
 LARGEST_LAYER = 32 << 20
 
 ASSIGN = re.compile(
@@ -47,11 +46,13 @@ BASE64 = re.compile(
 LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+# Half a character, as left behind by a byte or escape that stands for none, and what is put there.
+LONE, UNREADABLE = re.compile("[\ud800-\udfff]"), "\ufffd"
 
 FOUND = "array<struct<kind: string, start_at: int, end_at: int, layer: int>>"
 
-Layer = tuple[str, np.ndarray, np.ndarray]
-"""A text with the start and end in the original text of each of its characters."""
+Layer = tuple[str | frozenset[str], np.ndarray, np.ndarray]
+"""A text (or the kinds of secrets in a very large one) with the start and end in the original text of each of its characters."""
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -66,20 +67,15 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _url_piece(run: str) -> tuple[str, list[int]] | None:
-    try:
-        out = bytes.fromhex(run.replace("%", "")).decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return out, [3 * len(c.encode("utf-8")) for c in out]
+def _url_piece(run: str) -> tuple[str, list[int]]:
+    """What ``run`` stands for and the width of each character in it; a byte that is no text becomes a mark of its own."""
+    out = bytes.fromhex(run.replace("%", "")).decode("utf-8", "surrogateescape")
+    return LONE.sub(UNREADABLE, out), [3 if LONE.match(c) else 3 * len(c.encode("utf-8")) for c in out]
 
 
-def _unicode_piece(run: str) -> tuple[str, list[int]] | None:
-    try:
-        out = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
-        return None
-    return out, [12 if ord(c) > 0xFFFF else 6 for c in out]
+def _unicode_piece(run: str) -> tuple[str, list[int]]:
+    out = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "surrogatepass")
+    return LONE.sub(UNREADABLE, out), [12 if ord(c) > 0xFFFF else 6 for c in out]
 
 
 def _unescaped(layer: Layer, pattern: re.Pattern, piece: Callable) -> Iterator[Layer]:
@@ -87,8 +83,7 @@ def _unescaped(layer: Layer, pattern: re.Pattern, piece: Callable) -> Iterator[L
     text, starts, ends = layer
     parts, firsts, lasts, done = [], [], [], 0
     for m in pattern.finditer(text):
-        if (solved := piece(m[0])) is None:
-            continue
+        solved = piece(m[0])
         stops = m.start() + np.cumsum(solved[1])
         parts += [text[done : m.start()], solved[0]]
         firsts += [np.arange(done, m.start()), stops - solved[1]]
@@ -99,49 +94,46 @@ def _unescaped(layer: Layer, pattern: re.Pattern, piece: Callable) -> Iterator[L
         yield "".join([*parts, text[done:]]), starts[np.concatenate([*firsts, rest])], ends[np.concatenate([*lasts, rest])]
 
 
-def _streams(data: bytes) -> tuple[bytes | None, bytes]:
-    """The joined contents of the compressed streams that ``data`` begins with, and what follows them.
+def _kinds(text: str, opened: bool) -> set[str]:
+    """The kinds of secrets in ``text``, those in its encodings included if it is ``opened``."""
+    return {kind for kind, *_ in (find_secrets(text) if opened else plain_spans(text))}
+
 
-    The contents are None if they are larger than a layer may be, and empty if there is no such stream.
+def _streams(data: bytes) -> tuple[bytes | frozenset[str], bytes]:
+    """The joined contents of the compressed streams that ``data`` begins with (empty: none), and what follows them.
+
+    Of contents larger than a layer may be, only the kinds of secrets in them are returned.
     """
-    parts, size = [], 0
-    while True:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0:
-            tool = zlib.decompressobj(wbits=47)
-        elif data[:3] == b"BZh":
-            tool = bz2.BZ2Decompressor()
-        else:
-            break
-        try:
-            part = tool.decompress(data, LARGEST_LAYER + 1 - size)
-        except (zlib.error, OSError):
-            break
-        if not part and not tool.eof:
-            break
-        parts.append(part)
-        size += len(part)
+    rest: list[bytes] = []
+    pieces, held, size = contents(iter([data]), rest), [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
         if size > LARGEST_LAYER:
-            return None, b""
-        data = tool.unused_data
-    return b"".join(parts), data
+            found = search_bytes(chain(held, pieces), _kinds)
+            for _ in pieces:
+                pass
+            return frozenset(found), rest[0]
+    return b"".join(held), rest[0]
 
 
-def _unpacked(data: bytes) -> Iterator[tuple[bytes | None, int, int]]:
+def _unpacked(data: bytes) -> Iterator[tuple[bytes | frozenset[str], int, int]]:
     """What is left of ``data`` when nothing in it is compressed any more, each part with the bytes of ``data`` that hold it.
 
-    None stands for a part that is larger than a layer may be.
+    A part that is larger than a layer may be comes as the kinds of secrets in it.
     """
     work, seen = [(data, 0, len(data))], {data}
     while work:
         part, begin, end = work.pop()
         inner, rest = _streams(part)
-        if inner is None:
-            yield None, begin, end
-        elif len(rest) == len(part):
+        if len(rest) == len(part):
             yield part, begin, end
         else:
             # Only what follows the streams of ``data`` itself has a place of its own in it.
             border = end - len(rest) if part is data else end
+            if isinstance(inner, frozenset):
+                yield inner, begin, border
+                inner = b""
             for new in ((inner, begin, border), (rest, border if part is data else begin, end)):
                 if new[0] and new[0] not in seen:
                     seen.add(new[0])
@@ -166,7 +158,7 @@ def _wraps(lengths: list[int]) -> list[tuple[int, int]]:
 
 
 def _decoded(layer: Layer) -> Iterator[Layer]:
-    """Texts encoded in the layer's base64 data, wrapped or not, compressed or not; None as text marks an oversized one."""
+    """Texts encoded in the layer's base64 data, wrapped or not, compressed or not; of very large ones the kinds of secrets in them."""
     text, starts, ends = layer
     for m in BASE64.finditer(text):
         if m.end() - m.start() < SHORTEST:
@@ -187,7 +179,7 @@ def _decoded(layer: Layer) -> Iterator[Layer]:
             places = np.concatenate([np.arange(*line) for line in lines[begin:end]])
             for inner, first, last in _opened("".join(text[slice(*line)] for line in lines[begin:end])):
                 first, last = places[first], places[last]
-                known = {int(first[s[1]]) for s in plain_spans(inner) if s[0] != "hex"} if inner else set()
+                known = {int(first[s[1]]) for s in plain_spans(inner) if s[0] != "hex"} if isinstance(inner, str) else set()
                 # A line that was decoded with its neighbours only counts alone if a secret of its own begins there.
                 if wider and known <= set().union(*wider):
                     continue
@@ -207,8 +199,8 @@ def _opened(run: str) -> Iterator[Layer]:
         return
     for part, begin, end in _unpacked(data):
         first, last = begin * 4 // 3, (len(run) if end == len(data) else (end * 4 + 2) // 3) - 1
-        if part is None:
-            yield None, np.array([first]), np.array([last])
+        if isinstance(part, frozenset):
+            yield part, np.array([first]), np.array([last])
             continue
         try:
             inner = part.decode("utf-8")
@@ -237,8 +229,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
             layer, depth = work.pop()
             inner = [*_unescaped(layer, URL, _url_piece), *_unescaped(layer, UNICODE, _unicode_piece), *_decoded(layer)]
             for new, starts, ends in inner:
-                if new is None:
-                    found.setdefault(("oversized", int(starts[0]), int(ends[0])), depth + 1)
+                if isinstance(new, frozenset):
+                    for kind in new:
+                        found.setdefault((kind, int(starts[0]), int(ends[0])), depth + 1)
                     continue
                 for kind, start, end in plain_spans(new):
                     found.setdefault((kind, int(starts[start]), int(ends[end - 1])), depth + 1)
@@ -299,5 +292,5 @@ def document_secrets_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = scan_secrets(docs).select("doc_id", "secrets")
     plain = F.filter("secrets", lambda s: s["layer"] == 0)
-    counts = [_count(plain, kind).alias(f"n_{kind}") for kind in KINDS[:3]]
+    counts = [_count(plain, kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))

@@ -14,6 +14,7 @@ from urllib.parse import quote
 import pytest
 
 from circstat.llm import secret_scan as scan
+from circstat.llm import unpacking
 
 KEY = 'api_key = "Zq81-made.up/value"'
 
@@ -67,10 +68,49 @@ def test_every_compressed_stream_is_opened(pack):
     assert [s[0] for s in scan.find_secrets(b64(pack(KEY.encode())))] == ["assign"]
 
 
-def test_oversized_streams_are_reported():
-    half = zlib.compress(b"a" * (scan.LARGEST_LAYER // 2 + 9), 9)
-    for data in (half + half, gzip.compress(half + half)):
-        assert [s[0] for s in scan.find_secrets(b64(data))] == ["oversized"]
+@pytest.fixture
+def large() -> bytes:
+    """Text of more than a layer may hold, easy to compress."""
+    return b"nothing to see here, just words.\n" * (scan.LARGEST_LAYER // 33 + 99)
+
+
+@pytest.mark.parametrize("hide", [
+    lambda large: large + KEY.encode(),
+    lambda large: large[:1_048_576 - 12] + KEY.encode() + large,
+    lambda large: large + b"see " + base64.b64encode(KEY.encode()) + b" there " + large[:2_000_000],
+    lambda large: gzip.compress(large) + zlib.compress(KEY.encode()),
+    lambda large: gzip.compress(large + KEY.encode()),
+    lambda large: b"as follows\n" + base64.encodebytes(gzip.compress(large + KEY.encode(), 0)),
+    lambda large: base64.b64encode(large + KEY.encode() + large),
+    lambda large: quote(KEY * 3, safe="").encode() + large,
+])
+def test_secrets_behind_any_amount_of_unpacked_text(large, hide):
+    hidden = b64(gzip.compress(hide(large), 1))
+    found = scan.find_secrets(f"see {hidden} there")
+    assert found == [("assign", 4, 4 + len(hidden), found[0][3])]
+
+
+def test_windows_miss_nothing_at_their_borders(monkeypatch):
+    monkeypatch.setattr(unpacking, "WINDOW", 400)
+    rng = random.Random(8)
+    for k in range(600):
+        hidden = rng.choice([KEY, "token = " + " " * 30 + "abcdef12", b64(KEY.encode()), b64(gzip.compress(KEY.encode())), quote(KEY, safe="")])
+        text = "some words " * 30 + "x" * (k % 97) + " " + hidden + " more words" * rng.choice([1, 60])
+        cuts = sorted(rng.sample(range(len(text)), 6))
+        pieces = (text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)], strict=True))
+        assert "assign" in unpacking.search_text(pieces, scan._kinds), (k, hidden)
+        assert unpacking.search_text(iter(["some words " * 200] * 3), scan._kinds) == set()
+
+
+@pytest.mark.parametrize("bad", ["%E9", "%FF%FE", "%C3"])
+def test_bytes_that_are_no_text_hide_nothing(bad):
+    hidden = "".join(f"%{b:02X}" for b in b"token=abcdef12")
+    assert scan.find_secrets(f"a {bad}{hidden}{bad} b") == [("assign", 2 + len(bad), 2 + len(bad) + len(hidden), 1)]
+
+
+def test_half_characters_hide_nothing():
+    hidden = "".join(f"\\u{ord(c):04x}" for c in "token=abcdef12")
+    assert scan.find_secrets(f"\\ud83d{hidden}\\ude00\\ud83d\\ude00") == [("assign", 6, 6 + len(hidden), 1)]
 
 
 def test_the_shortest_secret_is_decoded():
@@ -114,12 +154,12 @@ def test_open_secrets_match_the_plain_patterns():
 
 
 def test_scan_of_odd_rows(spark):
-    # "%2525..." resolves step by step; the oversized one unpacks to more than a task may hold.
+    # "%2525..." resolves step by step; the large one unpacks to more than a task may hold.
     bomb = b64(zlib.compress(b"a" * (scan.LARGEST_LAYER + 9), 9))
     texts = [None, "", "%25" * 40, "x" * 300_000 + " token=abcdef1", bomb, "token = abc", KEY]
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id bigint, text string, secrets string")
     got = {r.doc_id: [(s.kind, s.start_at, s.end_at) for s in r.secrets] for r in scan.scan_secrets(docs).collect()}
-    assert got == {0: [], 1: [], 2: [], 3: [("assign", 300_001, 300_014)], 4: [("oversized", 0, len(bomb))], 5: [], 6: [("assign", 0, 29)]}
+    assert got == {0: [], 1: [], 2: [], 3: [("assign", 300_001, 300_014)], 4: [("hex", 0, len(bomb))], 5: [], 6: [("assign", 0, 29)]}
     kept = scan.scan_secrets(docs, mask=True)
     assert {r.doc_id: r.text for r in kept.collect()}[6] == scan.MASK + '"'
     assert scan.scan_secrets(docs.limit(0)).count() == 0
