@@ -8,8 +8,10 @@ that can be, so no list is left out. There, distances to all codes come from
 tables by lookup. A code is looked at closer if its distance, less its own
 known coding error, is within the radius; the exact cosine decides.
 
-Centres and codes are fitted on a bounded sample. They only steer the
-search; the links do not depend on them. Equal vectors are merged first.
+Centres and codes are fitted on a bounded sample, and their number grows
+with the vectors'. They only steer the search; the links do not depend on
+them. Vectors of a rarer length are steered by as many components as the
+common ones have. Equal vectors are merged first.
 Links are counted where they are found, and a crowd of close vectors leaves
 a task as counts and links to one of them, not as all its pairs.
 """
@@ -30,8 +32,10 @@ from circstat.sources.store import written
 
 COSINE = 0.98
 SAMPLE = 20_000
-LISTS, SUBSPACES, CODES = 64, 8, 128
-BLOCK = 1024
+# There is a list for about so many vectors, up to a number that the driver can fit.
+LIST_ROWS, MOST_LISTS = 2048, 4096
+SUBSPACES, CODES = 8, 128
+BLOCK = 2048
 
 
 @dataclass(frozen=True)
@@ -60,8 +64,8 @@ def _means(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def fit(sample: np.ndarray) -> Quantiser:
-    centres = _means(sample, LISTS)
+def fit(sample: np.ndarray, lists: int) -> Quantiser:
+    centres = _means(sample, lists)
     left = sample - centres[_squared(sample, centres).argmin(1)]
     return Quantiser(centres, [_means(part, CODES) for part in np.array_split(left, min(SUBSPACES, sample.shape[1]), axis=1)])
 
@@ -89,15 +93,19 @@ def encode(quantiser: Quantiser, place: int, held: np.ndarray) -> tuple[np.ndarr
 
 
 def linked(
-    quantiser: Quantiser, place: int, asked: np.ndarray, held: np.ndarray, coded: tuple[np.ndarray, np.ndarray], cosine: float
+    quantiser: Quantiser, place: int, asked: tuple[np.ndarray, np.ndarray], held: np.ndarray, coded: tuple[np.ndarray, np.ndarray], cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (asked, held) with at least ``cosine``; all ``held`` are in list ``place`` and ``coded`` there."""
+    """Pairs (asked, held) with at least ``cosine``; all ``held`` are in list ``place`` and ``coded`` there.
+
+    ``asked`` has the vectors twice: as they steer the search, and whole.
+    """
     codes, error = coded
-    distance = np.zeros((len(asked), len(held)))
-    for k, question in enumerate(quantiser.split(asked - quantiser.centres[place])):
+    steer, whole = asked
+    distance = np.zeros((len(steer), len(held)))
+    for k, question in enumerate(quantiser.split(steer - quantiser.centres[place])):
         distance += _squared(question, quantiser.codes[k])[:, codes[:, k]]
     i, j = np.nonzero(np.sqrt(distance) <= np.sqrt(max(0.0, 2 - 2 * cosine)) + error + 1e-6)
-    close = np.concatenate([np.einsum("ij,ij->i", asked[i[k : k + 8192]], held[j[k : k + 8192]]) for k in range(0, max(1, len(i)), 8192)])
+    close = np.concatenate([np.einsum("ij,ij->i", whole[i[k : k + 8192]], held[j[k : k + 8192]]) for k in range(0, max(1, len(i)), 8192)])
     return i[close >= cosine], j[close >= cosine]
 
 
@@ -111,92 +119,124 @@ def _found(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.
     return pa.RecordBatch.from_arrays([pa.array(ends), pa.array(links), pa.array(into)], ["src", "links", "dst"])
 
 
+def steered(vectors: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` components of ``vectors``, zeros where there are fewer: never further apart than the vectors."""
+    return np.pad(vectors[:, :size], ((0, 0), (0, max(0, size - vectors.shape[1]))))
+
+
+def _rows(column: pa.Array) -> np.ndarray:
+    """A column of lists of one length as a matrix."""
+    flat = column.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(column), -1).astype(float)
+
+
+def _runs(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Stretches of rows (from, to) with vectors of one length and bounded number."""
+    start = 0
+    for row in range(1, len(sizes) + 1):
+        if row == len(sizes) or sizes[row] != sizes[start] or row - start == 4096:
+            yield start, row
+            start = row
+
+
+def _paired(dealt: DataFrame, sizes: DataFrame, block: int) -> DataFrame:
+    """``dealt`` once for every pair of blocks (``held_part``, ``asking_part``) of its list that it takes part in.
+
+    A list with few rows is one pair; in larger ones every pair of blocks is
+    a group of its own, so no list is too large for a task.
+    """
+    parts = sizes.select("label", "size", "place", F.ceil(F.col("own") / block).alias("held_parts"), F.ceil(F.col("rows") / block).alias("asking_parts"))
+    given = dealt.join(parts.where("asking_parts > 1"), ["label", "size", "place"], "left")
+    held, asking = (F.greatest(F.coalesce(c, F.lit(1)), F.lit(1)) for c in ("held_parts", "asking_parts"))
+    given = given.withColumns({
+        "held_parts": held, "own_held": F.when(F.col("own"), F.pmod(F.xxhash64("number"), held)),
+        "own_asking": F.pmod(F.xxhash64("number", F.lit(1)), asking),
+        "asking_parts": asking,
+    })
+    asks = F.transform(F.sequence(F.lit(0), F.col("held_parts") - 1), lambda part: F.struct(part.cast("bigint").alias("held_part"), F.col("own_asking").alias("asking_part")))
+    holds = F.transform(F.sequence(F.lit(0), F.col("asking_parts") - 1), lambda part: F.struct(F.col("own_held").alias("held_part"), part.cast("bigint").alias("asking_part")))
+    pairs = given.withColumn("pair", F.explode(F.when(F.col("own"), F.array_union(asks, holds)).otherwise(asks)))
+    return pairs.select(
+        "label", "size", "place", "pair.*", "number", "n", "own", "vector",
+        F.coalesce(F.col("own_held") == F.col("pair.held_part"), F.lit(False)).alias("holds"), (F.col("own_asking") == F.col("pair.asking_part")).alias("asks"),
+    )
+
+
 def near_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = COSINE
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = COSINE, block: int = BLOCK
 ) -> DataFrame:
     """Per row: its id, ``n_links``, ``component_id`` and ``kept`` (whether it is its component's smallest id).
 
-    Rows link if their labels are equal and their vectors' cosine is at
-    least ``cosine``. Rows with a null label or vector, null or non-finite
-    components, or only zeros link with nothing; neither do vectors whose
-    length isn't the commonest.
+    Rows link if their labels are equal and their vectors, of one length,
+    have at least this ``cosine``. Rows with a null label or vector, null or
+    non-finite components, or only zeros link with nothing. Ids may be of any
+    type and may repeat.
     """
     spark = vectors.sparkSession
-    given = written(vectors.select(
-        F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).cast("array<double>").alias("vector"),
+    kind = "float" if vectors.schema[vector_col].dataType.simpleString() == "array<float>" else "double"
+    vector = F.col(vector_col).cast(f"array<{kind}>")
+    # Equal vectors share their digests; only these are joined later, not the vectors.
+    same = ["label", "size", "digest", "digest2"]
+    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists("vector", lambda x: x != 0)
+    given = vectors.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"), vector.alias("vector"))
+    given = written(given.select(
+        "*", F.size("vector").alias("size"), F.xxhash64("vector").alias("digest"), F.xxhash64(F.lit(1), "vector").alias("digest2"),
+        (F.col("label").isNotNull() & F.coalesce(finite, F.lit(False))).alias("valid"),
     ), "vectors")
-    lengths = given.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    size = lengths.size if lengths else 0
-    finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    some = F.exists("vector", lambda x: x != 0)
-    valid = given.where(F.col("label").isNotNull() & (F.size("vector") == size) & finite & some)
-    merged = written(valid.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("n")), "distinct_vectors")
+    merged = given.where("valid").groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("n"), F.first("vector").alias("vector"))
+    merged = written(merged.withColumn("number", F.monotonically_increasing_id()), "distinct_vectors")
     count = merged.count()
-    alone = given.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     if count == 0:
-        return alone
-    drawn = merged.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) < min(1.0, SAMPLE / count) * (1 << 30) + 1).select("vector").limit(2 * SAMPLE)
-    sample = [r.vector for r in drawn.collect()] or [merged.first().vector]
-    shared = spark.sparkContext.broadcast(fit(unit(np.array(sample))))
+        return given.select(F.col("id").alias(id_col), F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
+    size = merged.groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).first()["size"]
+    drawn = merged.where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < min(1.0, SAMPLE / count) * (1 << 30) + 1)
+    sample = [r.vector for r in drawn.where(F.col("size") == size).select("vector").limit(2 * SAMPLE).collect()] or [[1.0] * size]
+    shared = spark.sparkContext.broadcast(fit(unit(np.array(sample, float)), min(MOST_LISTS, max(1, count // LIST_ROWS))))
     radius = float(np.sqrt(max(0.0, 2 - 2 * cosine)))
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every row in its own list, and in all others that may hold a neighbour."""
         for batch in batches:
-            points = unit(batch.column(3).values.to_numpy().reshape(-1, size)[batch.column(3).offset :][: batch.num_rows])
-            own, who, where = probes(shared.value, points, radius)
-            # Role 0 is held in a list, 1 asks in its own list, 2 in another.
-            for role, row, place in (
-                (0, np.arange(len(own)), own), (1, np.arange(len(own)), own), (2, who[where != own[who]], where[where != own[who]]),
-            ):
-                for at in range(0, len(row), 4096):
-                    part = row[at : at + 4096]
-                    flat = pa.array(points[part].ravel())
-                    packed = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * size), flat)
-                    columns = [batch.column(k).take(pa.array(part)) for k in range(3)]
-                    yield pa.RecordBatch.from_arrays(
-                        [*columns, packed, pa.array(np.full(len(part), role, np.int32)), pa.array(place[at : at + 4096].astype(np.int32))],
-                        ["label", "first", "n", "vector", "role", "place"],
-                    )
-
-    kind = merged.schema["first"].dataType.simpleString()
-    laid = written(
-        merged.select("label", "first", "n", "vector").mapInArrow(dealt, f"label string, first {kind}, n bigint, vector array<double>, role int, place int"),
-        "vector_lists",
-    )
-    cell = ["label", "place", "role"]
-    blocks = laid.join(laid.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), cell)
-    blocks = blocks.groupBy(*cell, F.pmod(F.xxhash64("first"), "blocks").alias("part")).agg(
-        F.collect_list(F.struct("first", "n", "vector")).alias("rows")
+            for start, stop in _runs(batch["size"].to_pylist()):
+                part = batch.slice(start, stop - start)
+                own, who, where = probes(shared.value, steered(unit(_rows(part["vector"])), size), radius)
+                columns = [part[c].take(pa.array(who)) for c in part.schema.names]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(where.astype(np.int32)), pa.array(where == own[who])], [*part.schema.names, "place", "own"])
+
+    shape = f"label string, size int, number bigint, n bigint, vector array<{kind}>, place int, own boolean"
+    lists = merged.select("label", "size", "number", "n", "vector").mapInArrow(dealt, shape)
+    sizes = written(lists.groupBy("label", "size", "place").agg(F.count_if("own").alias("own"), F.count("*").alias("rows")), "vector_lists")
+    cells = _paired(lists, sizes, block).groupBy("label", "size", "place", "held_part", "asking_part").agg(
+        F.collect_list(F.struct("number", "n", "own", "holds", "asks", "vector")).alias("rows")
     )
-    rows = [F.col(f"rows.{c}").alias(c) for c in ("first", "n")] + [F.flatten("rows.vector").alias("vector")]
-    asking = blocks.where("role > 0").select("label", "place", "role", F.struct(*rows).alias("asking"))
-    holding = blocks.where("role = 0").select("label", "place", F.struct(*rows).alias("holding"))
-    pairs = asking.join(holding, ["label", "place"]).select("place", "role", "asking", "holding")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                place, role = batch.column(0)[k].as_py(), batch.column(1)[k].as_py()
-                (first, n, asked), (first0, n0, held) = (
-                    [column[k][name].values.to_numpy() for name in ("first", "n", "vector")] for column in batch.columns[2:]
-                )
-                asked, held = asked.reshape(-1, size), held.reshape(-1, size)
-                coded = encode(shared.value, place, held)
-                for at in range(0, len(asked), 256):
-                    i, j = linked(shared.value, place, asked[at : at + 256], held, coded, cosine)
-                    i = i + at
-                    if role == 1:  # both ask for each other in their common list
-                        i, j = i[first[i] < first0[j]], j[first[i] < first0[j]]
-                    if len(i):
-                        yield _found(first[i], first0[j], n[i], n0[j])
-
-    links = written(pairs.mapInArrow(compared, f"src {kind}, links bigint, dst {kind}"), "vector_links")
-    degrees = links.groupBy(F.col("src").alias("first")).agg(F.sum("links").alias("links"))
-    labels = linked_components(links).withColumnRenamed("node", "first").withColumnRenamed("label", "component_id")
-    groups = merged.join(degrees, "first", "left").join(labels, "first", "left").select(
-        "label", "vector", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id")
+            for place, cell in zip(batch["place"].to_pylist(), batch["rows"], strict=True):
+                number, n, own, holds, asks = (cell.values.field(k).to_numpy(zero_copy_only=False) for k in range(5))
+                if len(number) < 2 or not holds.any():
+                    continue
+                points = unit(_rows(cell.values.field(5)))
+                steer = steered(points, size)
+                held, asking = np.flatnonzero(holds), np.flatnonzero(asks)
+                coded = encode(shared.value, place, steer[held])
+                for at in range(0, len(asking), 256):
+                    part = asking[at : at + 256]
+                    i, j = linked(shared.value, place, (steer[part], points[part]), points[held], coded, cosine)
+                    i, j = part[i], held[j]
+                    # Rows of one list ask for each other: each pair counts once.
+                    once = (number[i] < number[j]) | ~own[i]
+                    if once.any():
+                        yield _found(number[i[once]], number[j[once]], n[i[once]], n[j[once]])
+
+    links = written(cells.select("place", "rows").mapInArrow(compared, "src bigint, links bigint, dst bigint"), "vector_links")
+    degrees = links.groupBy(F.col("src").alias("number")).agg(F.sum("links").alias("links"))
+    labels = linked_components(links).select(F.col("node").alias("number"), F.col("label").alias("component"))
+    firsts = merged.select("number", "first").join(labels, "number").groupBy("component").agg(F.min("first").alias("component_id"))
+    groups = merged.drop("vector").join(degrees, "number", "left").join(labels, "number", "left").join(firsts, "component", "left").select(
+        *same, F.lit(True).alias("valid"), (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first").alias("component_id"),
     )
-    found = given.join(groups, ["label", "vector"], "left")
+    found = given.drop("vector").join(groups, [*same, "valid"], "left")
     component = F.coalesce("component_id", "id")
     return found.select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), component.alias("component_id"),
