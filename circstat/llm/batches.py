@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame
 
 
 def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
@@ -24,3 +25,11 @@ def text_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 1 << 19) -
         yield batch.slice(start)
     # Workers serve many tasks; what Arrow keeps for later would add up.
     pa.default_memory_pool().release_unused()
+
+
+def spare_name(docs: DataFrame, name: str) -> str:
+    """``name``, or if ``docs`` has such a column already, that name with underscores in front."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
