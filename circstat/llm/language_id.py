@@ -15,6 +15,7 @@ documents; the driver only receives one count per language and n-gram slot.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -23,14 +24,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
-from circstat.llm.batches import text_slices
+from circstat.llm.batches import spare_name, text_slices
 
 UNDETERMINED = "und"
+FOUND = ("lang_pred", "score", "ambiguous")
 SLOTS = 1 << 16
 # At most about this many documents of each language are fitted on.
 DOCS_PER_LANGUAGE = 2000
+# Longer texts are counted in pieces of about this many characters, which bounds the memory.
+PIECE = 1 << 18
+GAP = re.compile(r"[\W\d_]")
 # A best codeword whose share of the belief is smaller is flagged.
 SURE = 0.6
 
@@ -83,16 +88,39 @@ def ngram_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(slots), np.concatenate(owners)
 
 
+def pieces(text: str | None, size: int) -> Iterator[str | None]:
+    """``text`` in stretches of about ``size`` characters, cut between words, so their n-grams are those of the text.
+
+    Only a word longer than ``size`` is cut inside.
+    """
+    start = 0
+    while text and len(text) - start > 2 * size:
+        gap = GAP.search(text, start + size, start + 2 * size)
+        end = gap.start() if gap else start + 2 * size
+        yield text[start:end]
+        start = end
+    yield text[start:] if start else text
+
+
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts per (language, slot) of each slice of (language, text)."""
     for batch in batches:
         for part in text_slices(batch, 1):
-            slots, owners = ngram_slots(part.column(1).to_pylist())
             names, which = np.unique(np.array(part.column(0).to_pylist(), dtype=object), return_inverse=True)
-            keys, counts = np.unique(which[owners] * SLOTS + slots, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names[keys // SLOTS], pa.string()), pa.array(keys % SLOTS), pa.array(counts)], ["lang", "slot", "n"]
-            )
+            for held, slots, owners in _slots_by_piece(part.column(1).to_pylist()):
+                keys, counts = np.unique(which[held][owners] * SLOTS + slots, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[keys // SLOTS], pa.string()), pa.array(keys % SLOTS), pa.array(counts)], ["lang", "slot", "n"]
+                )
+
+
+def _slots_by_piece(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Numbers of texts, the slots of their n-grams and the place of each one's text among the numbers; long texts come in pieces."""
+    short = np.array([k for k, text in enumerate(texts) if len(text or "") <= 2 * PIECE], int)
+    yield short, *ngram_slots([texts[k] for k in short])
+    for k in sorted(set(range(len(texts))) - set(short.tolist())):
+        for piece in pieces(texts[k], PIECE):
+            yield np.array([k]), *ngram_slots([piece])
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:
@@ -124,11 +152,11 @@ def decode(model: Model, texts: list[str | None]) -> tuple[list[str], np.ndarray
     """Language, score and ambiguity of every text."""
     if not model.languages:
         return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
-    slots, owners = ngram_slots(texts)
-    found = np.bincount(owners, minlength=len(texts))
-    sums = np.zeros((len(texts), model.codes.shape[1]))
-    for bit, weights in enumerate(model.weights.T):
-        sums[:, bit] = np.bincount(owners, weights[slots], len(texts))
+    found, sums = np.zeros(len(texts), np.int64), np.zeros((len(texts), model.codes.shape[1]))
+    for held, slots, owners in _slots_by_piece(texts):
+        found[held] += np.bincount(owners, minlength=len(held))
+        for bit, weights in enumerate(model.weights.T):
+            sums[held, bit] += np.bincount(owners, weights[slots], len(held))
     # N-grams of one text overlap: the evidence of many counts as that of up to 40 separate ones.
     verdicts = sums / np.maximum(found, 1)[:, None] * np.minimum(found, 120)[:, None] / 3
     costs = np.logaddexp(0, -verdicts[:, None, :] * model.codes[None]).sum(axis=2)
@@ -140,14 +168,15 @@ def decode(model: Model, texts: list[str | None]) -> tuple[list[str], np.ndarray
     return named, score, score < SURE
 
 
-def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``; columns of these names are replaced.
+def identify(docs: DataFrame, model: Model, text_col: str = "text", found_cols: tuple[str, str, str] = FOUND) -> DataFrame:
+    """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``, or as ``found_cols`` names them.
 
+    Columns that have these names are replaced.
     A null text, or one without a letter, is ``und`` with score 0; so is
     every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    given = docs.drop("lang_pred", "score", "ambiguous")
+    given = docs.drop(*found_cols)
     at = given.columns.index(text_col)
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +185,8 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
                 found = decode(shared.value, part.column(at).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, found)], names)
 
-    names = [*given.columns, "lang_pred", "score", "ambiguous"]
-    added = StructType().add("lang_pred", "string").add("score", "double").add("ambiguous", "boolean")
+    names = [*given.columns, *found_cols]
+    added = StructType([StructField(name, kind) for name, kind in zip(found_cols, (StringType(), DoubleType(), BooleanType()), strict=True)])
     return given.mapInArrow(predicted, StructType([*given.schema.fields, *added.fields]))
 
 
@@ -174,7 +203,8 @@ def keep_known_languages(docs: DataFrame, labelled: DataFrame | None = None) ->
     model = fit((docs if labelled is None else labelled).where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identify(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    found = tuple(spare_name(docs, name) for name in FOUND)
+    return identify(docs, model, found_cols=found).where(F.col(found[0]) != UNDETERMINED).select(docs.columns)
 
 
 def document_languages_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

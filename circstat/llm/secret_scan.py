@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circstat.llm.batches import text_slices
+from circstat.llm.batches import spare_name, text_slices
 from circstat.llm.unpacking import contents, search_bytes
 
 KINDS = ("assign", "access", "hex")
@@ -252,16 +252,16 @@ def masked(text: str | None, spans: list[tuple[str, int, int, int]]) -> str | No
     return "".join([*parts, text[done:]]) if spans else text
 
 
-def scan_secrets(docs: DataFrame, text_col: str = "text", mask: bool = False) -> DataFrame:
-    """``docs`` with ``secrets``: every secret's kind, stretch of the text and layer; none gives an empty list.
+def scan_secrets(docs: DataFrame, text_col: str = "text", mask: bool = False, found_col: str = "secrets") -> DataFrame:
+    """``docs`` with ``found_col``: every secret's kind, stretch of the text and layer; none gives an empty list.
 
     With ``mask``, the texts come back with those stretches replaced. A
-    column already named ``secrets`` is replaced.
+    column already named ``found_col`` is replaced.
     """
-    given = docs.drop("secrets")
-    names = [*given.columns, "secrets"]
+    given = docs.drop(found_col)
+    names = [*given.columns, found_col]
     at = given.columns.index(text_col)
-    shape = given.withColumn("secrets", F.array().cast(FOUND)).schema
+    shape = given.withColumn(found_col, F.array().cast(FOUND)).schema
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start_at", pa.int32()), ("end_at", pa.int32()), ("layer", pa.int32())]))
@@ -279,6 +279,11 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", mask: bool = False) ->
     return given.mapInArrow(scanned, shape)
 
 
+def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with a mark in place of every secret; all other columns stay as they are."""
+    return scan_secrets(docs, text_col, mask=True, found_col=spare_name(docs, "secrets")).select(docs.columns)
+
+
 def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start_at"], s["end_at"])))
 

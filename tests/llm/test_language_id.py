@@ -41,3 +41,13 @@ def test_without_labels_every_text_with_letters_stays(spark):
     rows = [(0, "some words", None), (1, None, "en"), (2, "12 - 3!", None), (3, "", None), (4, "слово", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in lang.keep_known_languages(docs).collect()) == [0, 4]
+
+
+def test_long_texts_count_like_their_pieces(monkeypatch):
+    text = "Zwölf Boxkämpfer jagen 3 Vögel, über den Deich. " * 40 + "x" * 300
+    whole = np.bincount(lang.ngram_slots([text])[0], minlength=lang.SLOTS)
+    monkeypatch.setattr(lang, "PIECE", 60)
+    pieces = list(lang.pieces(text, 60))
+    assert "".join(pieces) == text and max(map(len, pieces)) <= 120
+    counted = sum(np.bincount(slots, minlength=lang.SLOTS) for _, slots, _ in lang._slots_by_piece([text]))
+    assert np.abs(counted - whole).sum() <= 5 * 300 / 60
