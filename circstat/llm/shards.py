@@ -8,7 +8,10 @@ own, as often as needed, also inside a crowd of equal texts. Each range is
 then ordered by itself, and the bytes of the ranges before it, summed from
 one row per range, tell where in the whole order each row lies. The shards
 are equal stretches of that order, so their sizes differ by little more than
-one document, and a shard's rows are numbered without gaps.
+one document, and a shard's rows are numbered without gaps. A border inside
+a group of equal texts moves to the group's nearer edge if that is no
+further than half the largest document, as far as a border may lie off
+anyway; only larger groups are split.
 
 Only ids, sizes and hashes are moved; the texts stay where they are.
 """
@@ -54,6 +57,22 @@ def _cut(rows: DataFrame, too_many: int) -> tuple[DataFrame, bool]:
     return written(cut, "shard_ranges"), True
 
 
+def _whole_groups(placed: DataFrame, shards: int) -> dict[int, int]:
+    """The shard of each group of equal texts that a border cuts and that can be kept whole; at most one per border."""
+    ends = placed.groupBy("shard").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.max("size").alias("largest"), F.first("total").alias("total"))
+    held = sorted(ends.collect())
+    cut = {right["first"]: right for left, right in zip(held, held[1:], strict=False) if left["last"] == right["first"]}
+    largest = max((row.largest for row in held), default=0)
+    found = {}
+    groups = placed.where(F.col("group").isin(list(cut))).groupBy("group").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.count_distinct("shard").alias("shards"))
+    for row in groups.where("shards = 2").collect() if cut else ():
+        shard, total = cut[row.group].shard, cut[row.group].total
+        before, after = shard * total / shards - row.begin, row.end - shard * total / shards
+        if min(before, after) <= largest / 2:
+            found[row.group] = shard if before < after else shard - 1
+    return found
+
+
 def assign_shards(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = SHARDS, range_rows: int = RANGE_ROWS
 ) -> DataFrame:
@@ -84,12 +103,16 @@ def assign_shards(
         .withColumn("upto", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .join(ranges, "range")
     )
-    # A row belongs to the shard in which its middle byte lies.
-    middle = (F.col("bytes_before") + F.col("upto")) * 2 - F.col("size")
+    end = F.col("bytes_before") + F.col("upto")
     placed = written(placed.select(
-        "id", "size", "text_crc32", F.floor(middle * shards / (F.col("total") * 2)).cast("int").alias("shard"),
-        (F.col("rows_before") + F.col("nth")).alias("place"),
+        "id", "size", "text_crc32", F.shiftright("key", KEY_BITS // 2).alias("group"), (end - F.col("size")).alias("begin"), end.alias("end"),
+        "total", (F.col("rows_before") + F.col("nth")).alias("place"),
     ), "shard_places")
+    # A row belongs to the shard in which its middle byte lies.
+    middle = F.floor((F.col("begin") + F.col("end")) * shards / (F.col("total") * 2)).cast("int")
+    whole = _whole_groups(placed.withColumn("shard", middle), shards)
+    kept = F.element_at(F.create_map(*[F.lit(x) for pair in whole.items() for x in pair]), F.col("group")) if whole else F.lit(None)
+    placed = placed.withColumn("shard", F.coalesce(kept.cast("int"), middle))
     starts = placed.groupBy("shard").agg(F.min("place").alias("first"))
     return placed.join(F.broadcast(starts), "shard").select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")

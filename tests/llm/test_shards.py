@@ -32,6 +32,18 @@ def test_bytes_are_near_equal_with_a_crowd_of_equal_texts(spark, range_rows):
     check(shards.assign_shards(docs, range_rows=range_rows).collect(), texts, 8)
 
 
+def test_small_groups_of_equal_texts_stay_together(spark):
+    rng = random.Random(5)
+    texts = [f"text {k} " * rng.randrange(1, 30) for k in range(60) for _ in range(20)] + ["a long one " * 2000]
+    docs = spark.createDataFrame(rng.sample(list(enumerate(texts)), len(texts)), "doc_id bigint, text string")
+    rows = shards.assign_shards(docs).collect()
+    check(rows, texts, 8)
+    held = defaultdict(set)
+    for row in rows:
+        held[texts[row.doc_id]].add(row.shard)
+    assert all(len(own) == 1 for own in held.values())
+
+
 def test_few_repeated_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a")] * 30 + [(None, None)], "doc_id bigint, text string")
     found = shards.assign_shards(docs, shards=2).collect()
