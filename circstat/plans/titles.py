@@ -91,12 +91,15 @@ def stratified_sample_by_material(export: DataFrame, fraction: float = 0.01, see
 
     ``export`` is read from Parquet files. A row draws a number by hashing
     the seed with its file and its place in it, so neither its values nor
-    the way Spark splits the files matter. Rows below a type's cut are taken.
+    the way Spark splits the files matter. A file is known by its name and
+    its partition folders, so a copy of the table elsewhere gives the same
+    sample. Rows below a type's cut are taken.
     The cut lies near ``fraction``, where the count comes closest to the
     wanted one, so no type gets an unlucky sample. Counting for a few
     possible cuts takes one pass and no sort.
     """
-    place = F.xxhash64(F.lit(seed), "_metadata.file_path", "_metadata.row_index")
+    file = F.regexp_extract("_metadata.file_path", r"((?:/[^/=]+=[^/]*)*/[^/]+)$", 1)
+    place = F.xxhash64(F.lit(seed), file, "_metadata.row_index")
     draw = F.shiftrightunsigned(place, 11) / float(1 << 53)
     rows = export.select(*EXPORT_COLUMNS, draw.alias("draw"))
     cuts = [fraction] + [fraction * (1 + side * 2.0**-j) for j in range(24) for side in (1, -1)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -51,6 +52,21 @@ def test_breaks_of_a_made_up_series(spark):
     assert book.lost_checkouts == pytest.approx(3960, rel=0.1)
 
 
+def test_breaks_stand_out_from_a_format_s_own_noise(spark):
+    # Made up: a large steady format and a small noisy one, both closed in spring 2018; a third one is only noisy.
+    rng, rows = random.Random(3), []
+    for year in range(2010, 2023):
+        for month in range(1, 13):
+            closed = year == 2018 and month in (3, 4, 5)
+            loans = {"BOOK": rng.gauss(50_000, 2000), "KIT": 300 * rng.lognormvariate(0, 0.35), "MIXED": 200 * rng.lognormvariate(0, 0.45)}
+            rows += [(name, year, month, str(0 if closed and name != "MIXED" else int(n))) for name, n in loans.items()]
+    shape = "material_type string, checkout_year int, checkout_month int, checkouts string"
+    found = [tuple(r) for r in demand.circulation_breaks(spark.createDataFrame(rows, shape)).collect()]
+    assert {r[:3] for r in found} == {("BOOK", 2018, 3), ("KIT", 2018, 3)}
+    stray = spark.createDataFrame([*rows, ("BOOK", 2202, 1, "7")], shape)
+    assert sorted(map(tuple, demand.circulation_breaks(stray).collect())) == sorted(found)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_transfers(spark, request, folder):
     tables = request.getfixturevalue(folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,16 @@ def test_stratified_sample_is_never_unlucky_and_ignores_file_splits(spark, sf001
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
 
 
+def test_stratified_sample_of_a_copied_table(spark, sf0001, scratch):
+    export = monthly_checkouts(spark, sf0001).repartition(3)
+    export.write.parquet(f"{scratch}/one/monthly_checkouts.parquet")
+    shutil.copytree(f"{scratch}/one", f"{scratch}/two")
+    first, second = (
+        titles.stratified_sample_by_material(monthly_checkouts(spark, f"{scratch}/{name}"), 0.2, seed=3).collect() for name in ("one", "two")
+    )
+    assert first and sorted(map(str, first)) == sorted(map(str, second))
+
+
 def test_isbn_components_against_brute_force(spark, odd_dir):
     export = monthly_checkouts(spark, odd_dir)
     got = {r.title: (r.component, r.component_size) for r in catalog.title_isbn_components(export).collect()}
