@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circstat.functions.counts import counted
-from circstat.functions.text import publication_year, split_list
+from circstat.functions.text import is_placeholder, publication_year, split_list
 from circstat.operators.graph import connected_components, star_edges
 from circstat.operators.ranking import top_k
-from circstat.plans._sql import PARSED_EXPORT
-from circstat.sources.tables import catalog_titles, monthly_checkouts
+from circstat.plans._sql import PARSED_EXPORT, PLACEHOLDER
+from circstat.sources.tables import EXPORT_COLUMNS, catalog_titles, monthly_checkouts
 
 
 def isbn_totals(export: DataFrame) -> DataFrame:
@@ -105,6 +105,41 @@ def catalog_match_rate(export: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def restore_placeholder_titles(export: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The export with ``restored_title``: the catalog's title for rows under a placeholder, else the row's own.
+
+    A record fits a row if they list a common ISBN, or agree in creator,
+    subjects, publisher and publication year, all given. The title is taken
+    if all fitting records carry the same. The catalog is first reduced to
+    the lowest and highest title per ISBN and per description, and the rows
+    to their distinct descriptions, so nothing is multiplied by shared ISBNs.
+    """
+    described = ["creator", "subjects", "publisher", "publication_year"]
+    ends = [F.min("title").alias("low"), F.max("title").alias("high")]
+    records = catalog.where(F.col("title").isNotNull() & ~is_placeholder("title")).select("title", "isbn", *described)
+    by_isbn = records.select("title", F.explode(split_list("isbn")).alias("piece")).groupBy("piece").agg(*ends)
+    by_description = records.dropna(subset=described).groupBy(*described).agg(*ends)
+
+    # Rows without an ISBN and with an incomplete description can fit nothing and stay out of the joins.
+    whole = F.lit(True)
+    for column in described:
+        whole = whole & F.col(column).isNotNull()
+    can_fit = is_placeholder("title") & (whole | (F.size(split_list("isbn")) > 0))
+    rows = export.select(*EXPORT_COLUMNS)
+    key = F.xxhash64("isbn", *described).alias("key")
+    wanted = rows.where(can_fit).select("isbn", *described).distinct()
+    found = wanted.join(by_description, described).select("isbn", *described, "low", "high").unionByName(
+        wanted.withColumn("piece", F.explode(split_list("isbn"))).join(by_isbn, "piece").select("isbn", *described, "low", "high")
+    )
+    titles = found.groupBy("isbn", *described).agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low = high")
+    titles = titles.select(key, F.struct("isbn", *described).alias("description"), F.col("low").alias("found_title"))
+    same = (F.col("r.key") == F.col("t.key")) & F.struct("isbn", *described).eqNullSafe(F.col("t.description"))
+    restored = rows.where(can_fit).select("*", key).alias("r").join(titles.alias("t"), same, "left").select(
+        *EXPORT_COLUMNS, F.coalesce("found_title", "title").alias("restored_title")
+    )
+    return restored.unionByName(rows.where(~can_fit).withColumn("restored_title", F.col("title")))
+
+
 def catalog_record_checkouts(export: DataFrame, catalog: DataFrame) -> DataFrame:
     """Usage per catalog record: export rows sharing an ISBN with it, once per record."""
     per_list = counted(export).where(F.col("isbn").isNotNull()).groupBy("isbn", "checkout_year").agg(
@@ -173,6 +208,10 @@ def catalog_match_rate_from_tables(spark: SparkSession, tables_dir: str) -> Data
     return catalog_match_rate(monthly_checkouts(spark, tables_dir), catalog_titles(spark, tables_dir))
 
 
+def restore_placeholder_titles_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return restore_placeholder_titles(monthly_checkouts(spark, tables_dir), catalog_titles(spark, tables_dir))
+
+
 def catalog_record_checkouts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_record_checkouts(monthly_checkouts(spark, tables_dir), catalog_titles(spark, tables_dir))
 
@@ -260,3 +299,19 @@ SELECT sy.subject, sy.checkout_year, CAST(sy.total AS BIGINT) AS total_checkouts
        CASE WHEN y.year_total <> 0 THEN sy.total / y.year_total END AS year_share
 FROM sy JOIN top USING (subject) JOIN y USING (checkout_year)
 """
+
+RESTORE_PLACEHOLDER_TITLES_SQL = f"""
+WITH rows AS (SELECT ROW_NUMBER() OVER () AS rid, *, {_PIECES.format(c="isbn")} AS pieces FROM monthly_checkouts),
+cat AS (
+  SELECT *, {_PIECES.format(c="isbn")} AS pieces FROM catalog_titles WHERE title IS NOT NULL AND NOT ({PLACEHOLDER})
+),
+hidden AS (SELECT * FROM rows WHERE {PLACEHOLDER}),
+fits AS (
+  SELECT h.rid, c.title FROM (SELECT rid, UNNEST(pieces) AS piece FROM hidden) h
+  JOIN (SELECT title, UNNEST(pieces) AS piece FROM cat) c USING (piece)
+  UNION ALL
+  SELECT h.rid, c.title FROM hidden h JOIN cat c USING (creator, subjects, publisher, publication_year)
+),
+one AS (SELECT rid, MIN(title) AS found FROM fits GROUP BY rid HAVING COUNT(DISTINCT title) = 1)
+SELECT {", ".join(EXPORT_COLUMNS)}, COALESCE(found, title) AS restored_title FROM rows LEFT JOIN one USING (rid)
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from circstat.sources.store import job_folder, keep_latest, merge_into
+from circstat.sources.store import job_folder, keep_latest, merge_into, publish_tables
 from circstat.sources.tables import INVENTORY_COLUMNS, collection_inventory
 
 INVENTORY_KEY = ("report_date", "bib_id", "branch")
@@ -63,6 +63,26 @@ def holdings_by_branch_month(inventory: DataFrame) -> DataFrame:
     )
 
 
+def holdings_periods(inventory: DataFrame) -> DataFrame:
+    """Periods of successive report dates on which a branch reported a record with the same values.
+
+    Report dates are numbered over the whole inventory; within a period, the
+    number less the row's place among equal rows stays the same. A date on
+    which the pair is missing therefore ends its period.
+    """
+    values = ["bib_id", "branch", "item_type", "collection", "floating_item", "item_count"]
+    # One row per report date, however large the inventory.
+    dates = inventory.select("report_date").distinct().withColumn("nth", F.row_number().over(Window.orderBy("report_date")))
+    rows = inventory.select(*INVENTORY_COLUMNS).distinct().join(dates, "report_date")
+    place = F.row_number().over(Window.partitionBy(*values).orderBy("nth"))
+    periods = rows.withColumn("run", F.col("nth") - place).groupBy(*values, "run").agg(
+        F.min("report_date").alias("valid_from"), F.max("report_date").alias("valid_to"), F.count("*").alias("n_reports")
+    )
+    return periods.select(
+        "bib_id", "branch", "valid_from", "valid_to", "item_type", "collection", "floating_item", "item_count", "n_reports"
+    )
+
+
 def inventory_snapshot_load(spark: SparkSession, inventory: DataFrame, store_path: str) -> DataFrame:
     """Upsert snapshots into the stored table keyed by (report_date, bib_id, branch).
 
@@ -93,6 +113,12 @@ def holdings_by_branch_month_from_tables(spark: SparkSession, tables_dir: str) -
     return holdings_by_branch_month(collection_inventory(spark, tables_dir))
 
 
+def holdings_periods_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the periods under ``out_dir`` and return them; the same snapshots give the same table again."""
+    tables = {"periods": holdings_periods(collection_inventory(spark, tables_dir))}
+    return publish_tables(tables, out_dir or job_folder(spark, "holdings_periods", tables_dir))["periods"]
+
+
 def inventory_snapshot_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = job_folder(spark, "holdings_snapshots", tables_dir)
     return inventory_snapshot_load(spark, collection_inventory(spark, tables_dir), store)
@@ -127,3 +153,19 @@ FROM inv GROUP BY 1, 2
 """
 
 INVENTORY_SNAPSHOT_LOAD_SQL = "SELECT DISTINCT * FROM collection_inventory"
+
+HOLDINGS_PERIODS_SQL = f"""
+WITH {_UNIQUE_INVENTORY}, d AS (
+  SELECT report_date, ROW_NUMBER() OVER (ORDER BY report_date) AS nth FROM (SELECT DISTINCT report_date FROM inv)
+), s AS (
+  SELECT *, LAG(nth) OVER w AS before, LAG((item_type, collection, floating_item, item_count)) OVER w AS old
+  FROM inv JOIN d USING (report_date) WINDOW w AS (PARTITION BY bib_id, branch ORDER BY report_date)
+), p AS (
+  SELECT *, SUM(CASE WHEN before = nth - 1 AND old IS NOT DISTINCT FROM (item_type, collection, floating_item, item_count) THEN 0 ELSE 1 END)
+            OVER (PARTITION BY bib_id, branch ORDER BY report_date) AS period FROM s
+)
+SELECT bib_id, branch, MIN(report_date) AS valid_from, MAX(report_date) AS valid_to, ANY_VALUE(item_type) AS item_type,
+       ANY_VALUE(collection) AS collection, ANY_VALUE(floating_item) AS floating_item, ANY_VALUE(item_count) AS item_count,
+       COUNT(*) AS n_reports
+FROM p GROUP BY bib_id, branch, period
+"""

@@ -15,7 +15,7 @@ from circstat.functions.counts import counted, raw_count_column
 from circstat.functions.text import is_placeholder
 from circstat.plans import totals as totals_plans
 from circstat.plans._sql import PARSED_EXPORT, PLACEHOLDER
-from circstat.sources.store import job_folder, publish_tables
+from circstat.sources.store import job_folder, publish_tables, written
 from circstat.sources.tables import EXPORT_COLUMNS, monthly_checkouts
 
 
@@ -130,32 +130,47 @@ def _column_profile_approximate(export: DataFrame, rsd: float) -> DataFrame:
     )
 
 
+def monthly_sums(export: DataFrame) -> DataFrame:
+    """The export reduced to a row per format and month, placeholder titles apart: what the standard reports add up.
+
+    It stands in for the export wherever only checkouts are summed: ``title``
+    is kept for placeholders alone. The ranges of the counts, as numbers and
+    as text, and the number of rows come along.
+    """
+    raw = raw_count_column(export)
+    title = F.when(is_placeholder("title"), F.lit(presets.PLACEHOLDER_EXACT[0])).alias("title")
+    return counted(export).groupBy("material_type", "checkout_year", "checkout_month", title).agg(
+        F.sum("checkouts_n").alias("checkouts_n"), F.count("*").alias("n_rows"),
+        F.min("checkouts_n").alias("least"), F.max("checkouts_n").alias("most"), F.min(raw).alias("first_text"), F.max(raw).alias("last_text"),
+    )
+
+
 def basic_statistics(
     export: DataFrame,
     material: str = presets.PROFILE_MATERIAL,
     keep=presets.MAIN_TYPES,
     other: str = presets.MAIN_OTHER,
     k: int = presets.TOP_K,
+    sums: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """The whole first look at an export, sharing one per-format aggregate.
+    """The whole first look at an export, sharing one aggregate.
 
     ``summary`` is one row: size, year span, count range of one format, the
     number of formats and the share under placeholder titles. The side tables
     are the top titles of that format, totals for every format, the main
     formats with a catch-all bucket, and the raw-text count range. Every
-    table except the top titles derives from one aggregation by format.
+    table except the top titles derives from ``sums``, the monthly sums of
+    the export; pass them stored to have the export read only once for them.
     """
-    raw = raw_count_column(export)
-    rows = counted(export)
     is_material = F.col("material_type") == F.lit(material)
-    per_format = rows.groupBy("material_type").agg(
-        F.count("*").alias("n_rows"),
+    per_format = (monthly_sums(export) if sums is None else sums).groupBy("material_type").agg(
+        F.sum("n_rows").alias("n_rows"),
         F.min("checkout_year").alias("min_year"),
         F.max("checkout_year").alias("max_year"),
-        F.min(F.when(is_material, F.col("checkouts_n"))).alias("fmt_min"),
-        F.max(F.when(is_material, F.col("checkouts_n"))).alias("fmt_max"),
-        F.min(F.when(is_material, F.col(raw))).alias("fmt_min_text"),
-        F.max(F.when(is_material, F.col(raw))).alias("fmt_max_text"),
+        F.min(F.when(is_material, F.col("least"))).alias("fmt_min"),
+        F.max(F.when(is_material, F.col("most"))).alias("fmt_max"),
+        F.min(F.when(is_material, F.col("first_text"))).alias("fmt_min_text"),
+        F.max(F.when(is_material, F.col("last_text"))).alias("fmt_max_text"),
         F.sum("checkouts_n").alias("total_checkouts"),
         F.sum(F.when(is_placeholder("title"), F.col("checkouts_n"))).alias("placeholder_checkouts"),
     )
@@ -214,7 +229,8 @@ def column_profile_from_tables(spark: SparkSession, tables_dir: str) -> DataFram
 
 def basic_statistics_report_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the summary and its side tables under ``out_dir`` and return the summary."""
-    tables = basic_statistics(monthly_checkouts(spark, tables_dir))
+    export = monthly_checkouts(spark, tables_dir)
+    tables = basic_statistics(export, sums=written(monthly_sums(export), "monthly_sums"))
     return publish_tables(tables, out_dir or job_folder(spark, "basic_statistics", tables_dir))["summary"]
 
 

@@ -10,27 +10,35 @@ from pyspark.sql import functions as F
 from circstat import presets
 from circstat.functions.counts import counted
 from circstat.plans import profile, seasonality, totals, trends
-from circstat.sources.store import job_folder, publish_tables
+from circstat.sources.store import job_folder, publish_tables, written
 from circstat.sources.tables import monthly_checkouts
 
 
 def report_tables(export: DataFrame, phrases: Iterable[str] = presets.HOLIDAY_PHRASES) -> dict[str, DataFrame]:
-    """Every table behind the reports on basic statistics, holiday titles and the format mix, by name."""
+    """Every table behind the reports on basic statistics, holiday titles and the format mix, by name.
+
+    The monthly sums are stored first; all tables that need no title derive
+    from them, so the export itself is read four times, not once per table.
+    """
     rows = counted(export)
+    sums = written(profile.monthly_sums(export), "monthly_sums")
+    books = sums.where(F.col("material_type") == presets.PROFILE_MATERIAL)
     return {
-        "row_count": profile.row_count(export),
-        "year_range": profile.year_range(export),
-        "checkout_range": profile.checkout_range(export),
+        "row_count": sums.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")),
+        "year_range": profile.year_range(sums),
+        "checkout_range": books.agg(
+            F.min("least").alias("min_checkouts"), F.max("most").alias("max_checkouts"), F.min("first_text").alias("min_text"), F.max("last_text").alias("max_text")
+        ),
         "top_titles": totals.top_titles(rows),
-        "totals_by_material": totals.totals_by_material(rows),
-        "material_type_count": profile.material_type_count(export),
-        "main_material_totals": totals.main_material_totals(rows),
-        "uncataloged_share": totals.uncataloged_share(rows),
+        "totals_by_material": totals.totals_by_material(sums),
+        "material_type_count": profile.material_type_count(sums),
+        "main_material_totals": totals.main_material_totals(sums),
+        "uncataloged_share": totals.uncataloged_share(sums),
         "title_match_counts": seasonality.title_match_counts(export, phrases),
         "title_seasonality": seasonality.title_seasonality(rows, phrases),
-        "material_share_by_year": trends.material_share_by_year(rows),
-        "material_share_by_month": trends.material_share_by_month(rows),
-        "years_covered": trends.years_covered(export),
+        "material_share_by_year": trends.material_share_by_year(sums),
+        "material_share_by_month": trends.material_share_by_month(sums),
+        "years_covered": trends.years_covered(sums),
     }
 
 

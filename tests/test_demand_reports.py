@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from circstat import jobs
@@ -117,6 +118,21 @@ def test_published_tables_equal_their_queries(spark, sf0001, scratch):
         assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, wanted.collect()))
 
 
+@pytest.mark.parametrize(("job", "most"), [("basic_statistics_report", 2), ("publish_report_tables", 4)])
+def test_reports_read_the_export_a_few_times_only(spark, sf0001, scratch, monkeypatch, job, most):
+    scans = []
+    write = DataFrameWriter.parquet
+
+    def counted(self, path, *args, **kwargs):
+        plan = self._df._jdf.queryExecution().optimizedPlan().toString()
+        scans.append(sum("Relation" in line and "publication_year" in line for line in plan.splitlines()))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    jobs.run(spark, job, sf0001, out_dir=scratch).count()
+    assert 0 < sum(scans) <= most
+
+
 SIDE_TABLES = {
     "basic_statistics_report": {"summary", "top_titles", "totals_by_material", "main_material_totals", "text_range"},
     "holiday_title_seasonality": {"seasonality", "match_counts", "seasonality_sql"},
