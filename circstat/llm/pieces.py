@@ -169,18 +169,23 @@ def solve(words: Vocabulary, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarra
     lengths = np.concatenate([lengths, wide[spelled]])
     scores = np.concatenate([words.scores[numbers], np.full(spelled.sum(), lowest)])
     numbers = np.concatenate([numbers, np.full(spelled.sum(), -1)])
-    # Steps go by position within the chunk, then length: no two links of a step end at the same place.
+    # Every path passes the places that no link runs across, so the parts between them are solved side by side.
+    across = np.cumsum(np.bincount(starts + 1, minlength=len(flat) + 1) - np.bincount(starts + lengths, minlength=len(flat) + 1)[: len(flat) + 1])
+    chunk_starts, offsets = offsets, np.flatnonzero(across[: len(flat)] == 0)
+    sizes = np.diff(np.append(offsets, len(flat)))
+    chunk = np.searchsorted(chunk_starts, offsets, "right") - 1
+    # Steps go by position within the part, then length: no two links of a step end at the same place.
     place = starts - np.repeat(offsets, sizes)[starts]
     step = place * (words.longest + 4) + lengths
-    # Chunks are mostly short, and numpy sorts 16-bit numbers several times faster.
+    # Parts are mostly short, and numpy sorts 16-bit numbers several times faster.
     order = np.argsort(step.astype(np.uint16) if step.max() < 1 << 16 else step, kind="stable")
     starts, lengths, numbers, scores, step = starts[order], lengths[order], numbers[order], scores[order], step[order]
     cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(step)]
-    # Each chunk has a node before its first byte, so chunk k's nodes are shifted by k.
-    shift = np.repeat(np.arange(len(chunks)), sizes)[starts]
+    # Each part has a node before its first byte, so part k's nodes are shifted by k.
+    shift = np.repeat(np.arange(len(offsets)), sizes)[starts]
     tail, head = starts + shift, starts + shift + lengths
-    best = np.full(len(flat) + len(chunks), -np.inf)
-    best[offsets + np.arange(len(chunks))] = 0.0
+    best = np.full(len(flat) + len(offsets), -np.inf)
+    best[offsets + np.arange(len(offsets))] = 0.0
     link = np.full(len(best), -1)
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         reached = best[tail[a:b]] + scores[a:b]
@@ -188,7 +193,7 @@ def solve(words: Vocabulary, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarra
         best[head[a:b][better]] = reached[better]
         link[head[a:b][better]] = better + a
     # Walk back from all ends at once; bytes of a spelled character go in backwards as well.
-    node, owner, laid, owners = offsets + sizes + np.arange(len(chunks)), np.arange(len(chunks)), [], []
+    node, owner, laid, owners = offsets + sizes + np.arange(len(offsets)), np.arange(len(offsets)), [], []
     while len(node):
         used = link[node]
         spell = numbers[used] < 0
@@ -207,7 +212,7 @@ def solve(words: Vocabulary, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarra
     within = np.arange(len(ids)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
     spelled = ids < 0
     ids[spelled] = words.byte_ids[flat[-1 - ids[spelled] + within[spelled]]]
-    return ids, np.bincount(np.repeat(owners, repeats), minlength=len(chunks))
+    return ids, np.bincount(chunk[np.repeat(owners, repeats)], minlength=len(chunks))
 
 
 class _Numbered(dict):
