@@ -116,8 +116,9 @@ def vocabulary(pieces: list[tuple[str, float, str]]) -> Vocabulary:
         raise ValueError("the vocabulary has no piece for some bytes")
     scores = np.array([score for _, score, _ in pieces], float)
     normal = np.array([bool(h) for h in held])
-    if np.array_equal(scores[normal], -np.arange(normal.sum())):
-        scores[normal] = -np.log(np.arange(normal.sum()) + 1.0)
+    # Merge ranks are whole numbers, log scores aren't; pieces that never come from a merge have a very low rank.
+    if np.array_equal(scores[normal], np.round(scores[normal])):
+        scores[normal] = -np.log1p(-scores[normal])
     return Vocabulary(held, scores, build_trie([(h, k) for k, h in enumerate(held) if h]), byte_ids)
 
 

@@ -1,4 +1,4 @@
-"""Piece encoding against brute force over all cuts, the reference tokenizer library, and exact round trips."""
+"""Piece encoding against brute force over all cuts, and exact round trips."""
 
 from __future__ import annotations
 
@@ -42,6 +42,25 @@ def test_cuts_have_the_highest_score():
         assert got == pytest.approx(best_score(normal, " " + text, fallback))
 
 
+def test_long_chunks_have_the_highest_score(words):
+    rng = random.Random(8)
+    scores = {piece.decode(): words.scores[k] for k, piece in enumerate(words.pieces) if piece}
+    longest = max(map(len, scores))
+    for letters in ("etaoinshr", "的一是不了é", "xy", "ab1"):
+        text = "".join(rng.choices(letters, k=1500))
+        best = [0.0]
+        for end in range(1, len(text) + 2):
+            parts = [(start, scores.get((" " + text)[start:end])) for start in range(max(0, end - longest), end)]
+            best.append(max(best[start] + score for start, score in parts if score is not None))
+        ids = pieces.Encoder(words).encode([text])[0].as_py()
+        assert sum(words.scores[k] for k in ids) == pytest.approx(best[-1])
+
+
+def test_merge_ranks_become_log_scores(words):
+    own = words.scores[[bool(piece) for piece in words.pieces]]
+    assert -22 < own.min() < own.max() <= 0
+
+
 def test_round_trip_of_odd_texts(spark, words):
     texts = [None, "", " ", "   lead and trail  ", "a▁b", "\t\r\n\n", "日本語 😀 ñ", "x" * 70_000, "\u0000", "word " * 40_000]
     docs = spark.createDataFrame([(k, t, 5) for k, t in enumerate(texts)], "doc_id bigint, text string, piece_ids int")
