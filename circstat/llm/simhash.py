@@ -170,9 +170,10 @@ def drop_near_duplicates(
     numbered = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered_documents")
     groups = near_duplicates(numbered, number, text_col, words, bits).select(F.col(number).alias("row"), "component_id")
     rows = numbered.select(F.col(number).alias("row"), F.col(id_col).alias("id")).join(groups, "row")
+    # Only row numbers are joined, so a large group is no key of its own.
     first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
-    shared = rows.groupBy("component_id").agg(F.count("*").alias("n"), first).where("n > 1")
-    others = rows.join(shared, "component_id").where(F.col("row") != F.col("first.row")).select(F.col("row").alias(number))
+    kept = rows.groupBy("component_id").agg(first).select("first.row")
+    others = rows.select("row").join(kept, "row", "left_anti").select(F.col("row").alias(number))
     return numbered.join(others, number, "left_anti").select(docs.columns)
 
 
