@@ -4,20 +4,23 @@ A document's fingerprint has 64 bits; a bit is set if more than half of the
 hashes of its word shingles have it set. Two documents are linked if their
 fingerprints differ in few bits.
 
-All fingerprints are compared, none is missed: they are dealt into tiles by
-the number of ones in each of their four 16-bit words. Those counts differ
-in total by no more than the fingerprints do, so tile pairs whose counts
-are further apart than the radius are skipped unseen. The remaining pairs
-are compared in numpy by exclusive-or and bit counts. A tile with many
-fingerprints is split into blocks, so no task holds more than two blocks.
-Equal fingerprints are merged before, and a crowd of mutually close ones
-leaves a block pair as links to one of them, not as all its pairs.
+No close pair is missed: cut into one more word than bits may differ, two
+close fingerprints agree in at least one word. So every fingerprint is dealt
+into one tile per word, by that word's value, and only tile mates are
+compared, in numpy by exclusive-or and bit counts. Close fingerprints also
+have nearly the same number of ones, so parts of a tile whose counts are
+further apart than the radius are skipped unseen. The number of tiles grows
+with the table, which keeps a tile's size, and so the work per fingerprint,
+the same. A tile that is too large all the same is split into blocks, and
+each pair of blocks is a group of its own. Equal fingerprints are merged
+before, and a crowd of mutually close ones leaves a tile as links to one of
+them, not as all its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import product, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ from circstat.sources.store import written
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+TILE = 256
 BLOCK = 4096
 SEED = 42
 
@@ -86,43 +90,71 @@ def _stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def close_pairs(left: np.ndarray, right: np.ndarray, bits: int, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links between the fingerprints (unsigned) of two blocks that differ in at most ``bits`` bits.
 
-    ``same`` says that both blocks are the same one. Strips bound the memory.
+    ``same`` says that both blocks are the same one. Strips bound the memory;
+    each meets only those of the other block with about as many ones.
     """
+    left, right = (side[np.argsort(np.bitwise_count(side), kind="stable")] for side in (left, right))
+    left_ones, right_ones = (np.bitwise_count(side).astype(np.int64) for side in (left, right))
     for at in range(0, len(left), 256):
-        strip = left[at : at + 256]
-        near = np.bitwise_count(strip[:, None] ^ right[None, :]) <= bits
+        strip, ones = left[at : at + 256], left_ones[at : at + 256]
+        first, end = np.searchsorted(right_ones, [ones[0] - bits, ones[-1] + bits + 1])
+        others = right[first:end]
+        near = np.bitwise_count(strip[:, None] ^ others[None, :]) <= bits
         if same:  # each pair once; the two sides may hold the block in different orders
-            near &= strip[:, None] < right[None, :]
+            near &= strip[:, None] < others[None, :]
         i, j = np.nonzero(near)
         if len(i):
-            yield _stars(strip[i], right[j])
+            yield _stars(strip[i], others[j])
 
 
-def _offsets(bits: int) -> list[int]:
-    """Tile numbers, relative to a tile's own, of the tiles within the radius; each pair of tiles once."""
-    steps = [d for d in product(range(-bits, bits + 1), repeat=4) if sum(map(abs, d)) <= bits and d >= (0, 0, 0, 0)]
-    return [((a * 32 + b) * 32 + c) * 32 + d for a, b, c, d in steps]
+def tile_pairs(prints: DataFrame, bits: int = MAX_BITS, tile: int = TILE, block: int = BLOCK) -> DataFrame:
+    """Blocks of fingerprints to compare (``left``, ``right``, ``same``): every pair within ``bits`` bits meets in one.
 
-
-def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, block: int = BLOCK) -> DataFrame:
-    """Links (``src``, ``dst``) that connect distinct fingerprints just as all pairs within ``bits`` bits do."""
-    word = [F.bit_count(F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(F.lit(0xFFFF))) for k in range(4)]
-    # Room of 32 per word keeps neighbours of one word from running into the next.
-    tile = (((word[0] + 8) * 32 + word[1] + 8) * 32 + word[2] + 8) * 32 + word[3] + 8
-    tiled = prints.select("fingerprint", tile.alias("tile"))
-    sizes = tiled.groupBy("tile").agg(F.ceil(F.count("*") / block).alias("blocks"))
+    Tiles hold about ``tile`` fingerprints. One with more than ``block`` is
+    split by the number of ones, then by hash, and its blocks meet in pairs.
+    """
+    edges = [64 * k // (bits + 1) for k in range(bits + 2)]
+    slots = max(1, prints.count() // tile)
+    words = [
+        F.struct(
+            F.lit(k).alias("word"),
+            F.pmod(F.xxhash64(F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - end), 64 - end + start)), F.lit(slots)).alias("slot"),
+        )
+        for k, (start, end) in enumerate(zip(edges, edges[1:], strict=False))
+    ]
+    ones = F.bit_count("fingerprint").alias("ones")
+    tiled = prints.select("fingerprint", ones, F.inline(F.array(*words)))
+    counts = tiled.groupBy("word", "slot", "ones").agg(F.count("*").alias("n"))
+    part = F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / block).cast("int") - 1)).alias("part")
+    crowded = counts.groupBy("word", "slot").agg(F.sum("n").alias("held")).where(F.col("held") > block).select("word", "slot")
     blocks = (
-        tiled.join(sizes, "tile")
-        .groupBy("tile", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("part"))
-        .agg(F.collect_list("fingerprint").alias("held"))
+        counts.join(crowded, ["word", "slot"])
+        .select("word", "slot", "ones", part)
+        .groupBy("word", "slot")
+        .agg(F.collect_list(F.struct("ones", "part")).alias("blocks"))
     )
-    near = F.explode(F.array(*map(F.lit, _offsets(bits)))).alias("step")
-    left = blocks.select("tile", F.col("part").alias("left_part"), F.col("held").alias("left"), near)
-    left = left.select((F.col("tile") + F.col("step")).alias("tile"), "step", "left_part", "left")
-    pairs = left.join(blocks.withColumnRenamed("held", "right"), "tile").where(
-        (F.col("step") != 0) | (F.col("left_part") <= F.col("part"))
+    parts = F.size(F.filter("blocks", lambda b: b["ones"] == F.col("ones")))
+    block_type = "struct<ones:int,part:int>"
+    own = F.struct("ones", F.pmod(F.xxhash64("fingerprint"), parts)).cast(block_type)
+    whole = F.struct(F.lit(0), F.lit(0)).cast(block_type)  # a tile that is not split is one block
+    near = F.filter("blocks", lambda b: F.abs(b["ones"] - F.col("ones")) <= bits)
+    dealt = tiled.join(blocks, ["word", "slot"], "left").select(
+        "fingerprint", "word", "slot",
+        F.when(F.col("blocks").isNull(), whole).otherwise(own).alias("own"),
+        F.explode(F.when(F.col("blocks").isNull(), F.array(whole)).otherwise(near)).alias("other"),
     )
-    same = (F.col("step") == 0) & (F.col("left_part") == F.col("part"))
+    met = dealt.groupBy("word", "slot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).agg(
+        F.collect_list(F.when(F.col("own") <= F.col("other"), F.col("fingerprint"))).alias("left"),
+        F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("fingerprint"))).alias("right"),
+    )
+    return met.select("left", "right", (F.col("low") == F.col("high")).alias("same"))
+
+
+def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, tile: int = TILE, block: int = BLOCK) -> DataFrame:
+    """Links (``src``, ``dst``) that connect distinct fingerprints just as all pairs within ``bits`` bits do.
+
+    A link may come once for every word that its ends have in common.
+    """
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +163,7 @@ def close_fingerprints(prints: DataFrame, bits: int = MAX_BITS, block: int = BLO
                 for links in close_pairs(*held, bits, one.as_py()):
                     yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in links], ["src", "dst"])
 
-    return pairs.select("left", "right", same.alias("same")).mapInArrow(compared, "src bigint, dst bigint")
+    return tile_pairs(prints, bits, tile, block).mapInArrow(compared, "src bigint, dst bigint")
 
 
 def near_duplicates(

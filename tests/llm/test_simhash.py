@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from circstat.llm import simhash
 
@@ -49,17 +51,28 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
-def test_tiles_and_blocks_miss_no_pair(spark):
+@pytest.mark.parametrize("tile", [20, 10**6])
+def test_tiles_and_blocks_miss_no_pair(spark, tile):
     rng = np.random.default_rng(1)
     seeds = rng.integers(-(2**63), 2**63, 300)
     flips = np.bitwise_xor.reduce(np.left_shift(np.int64(1), rng.integers(0, 64, (300, 3))), axis=1)
     prints = np.unique(np.concatenate([seeds, seeds ^ flips, [0, -1, 1, -2]]))
     frame = spark.createDataFrame([(int(p),) for p in prints], "fingerprint bigint")
-    links = {tuple(sorted(r)) for r in simhash.close_fingerprints(frame, block=2).collect()}
+    links = {tuple(sorted(r)) for r in simhash.close_fingerprints(frame, tile=tile, block=2).collect()}
     near = np.argwhere(np.triu(np.bitwise_count((prints[:, None] ^ prints[None, :]).view(np.uint64)) <= 3, 1))
     assert links == {(int(prints[i]), int(prints[j])) for i, j in near}
 
 
+def test_work_grows_with_the_table_not_its_square(spark):
+    compared = {}
+    for n in (20_000, 80_000):
+        prints = spark.range(n).select(F.xxhash64("id").alias("fingerprint"))
+        pairs = F.sum(F.size("left").cast("bigint") * F.size("right"))
+        compared[n] = simhash.tile_pairs(prints).agg(pairs).first()[0]
+    assert compared[80_000] < 5 * compared[20_000]
+    assert compared[80_000] < 80_000**2 / 50
+
+
 def test_one_block_in_two_orders_keeps_its_pairs():
     block = np.array([1, 1 << 20, 3, 1 << 40, 7], np.uint64)
     links = [link for found in simhash.close_pairs(block, block[::-1], 1, True) for link in zip(*found, strict=True)]
