@@ -141,20 +141,31 @@ def restore_placeholder_titles(export: DataFrame, catalog: DataFrame) -> DataFra
 
 
 def catalog_record_checkouts(export: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Usage per catalog record: export rows sharing an ISBN with it, once per record."""
+    """Usage per catalog record: export rows sharing an ISBN with it, once per record.
+
+    Rows and records are first grouped by the set of their ISBNs, however it
+    is written. Only different sets meet, so an ISBN that many rows and many
+    records list alike isn't multiplied.
+    """
+    def isbn_set(pieces):
+        return F.array_sort(F.array_distinct(pieces))
+
     per_list = counted(export).where(F.col("isbn").isNotNull()).groupBy("isbn", "checkout_year").agg(
         F.count("*").alias("n"), F.sum("checkouts_n").alias("t")
     )
-    pieces = per_list.select("isbn", "checkout_year", "n", "t", F.explode(split_list("isbn")).alias("piece"))
-    linked = pieces.join(_catalog_pieces(catalog), "piece").groupBy("bib_id", "isbn", "checkout_year").agg(
-        F.max("n").alias("n"), F.max("t").alias("t")
+    per_set = per_list.groupBy(isbn_set(split_list("isbn")).alias("listed"), "checkout_year").agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
+    records = catalog.where(F.col("isbn").isNotNull()).groupBy("bib_id").agg(
+        isbn_set(F.flatten(F.collect_list(split_list("isbn")))).alias("held")
     )
-    return linked.groupBy("bib_id").agg(
+    held = records.select("held").distinct().select("held", F.explode("held").alias("piece"))
+    pairs = per_set.select("listed", F.explode("listed").alias("piece")).distinct().join(held, "piece").select("held", "listed").distinct()
+    usage = pairs.join(per_set, "listed").groupBy("held").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum("t").alias("total_checkouts"),
         F.min("checkout_year").alias("first_year"),
         F.max("checkout_year").alias("last_year"),
     )
+    return records.join(usage, "held").drop("held")
 
 
 def checkouts_by_publication_decade(export: DataFrame) -> DataFrame:

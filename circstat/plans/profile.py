@@ -53,58 +53,39 @@ def material_type_count(export: DataFrame) -> DataFrame:
 def column_profile(export: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Nulls, distinct values and text lengths for every column, one row each.
 
-    Nulls and lengths come from one global aggregate. Exact distinct counts
-    unpivot the columns into (ordinal, value) pairs and deduplicate them
-    with a partial aggregation, which avoids one distinct-aggregate
-    expansion per column and spreads every column's values over all
-    reducers. With ``approximate=True`` the distinct counts are HyperLogLog
-    estimates (relative error ``rsd``) computed in the same single pass, so
+    The export is read once: its columns are unpivoted into (ordinal, value)
+    pairs, equal ones counted before they are shuffled, and everything else
+    follows from one row per value. That spreads every column's values over
+    all reducers. With ``approximate=True`` the distinct counts are HyperLogLog
+    estimates (relative error ``rsd``) computed in one global aggregate, so
     no column values are shuffled at all: the choice for very large
     deliveries when exact counts are not needed.
     """
     fields = export.schema.fields
     if approximate:
         return _column_profile_approximate(export, rsd)
-    stats = []
-    for i, f in enumerate(fields, start=1):
-        is_text = isinstance(f.dataType, StringType)
-        length = F.char_length(F.col(f.name)) if is_text else F.lit(None).cast("int")
-        stats.append(
-            F.struct(
-                F.lit(i).alias("ordinal"),
-                F.lit(f.name).alias("column_name"),
-                F.count(F.when(F.col(f.name).isNull(), 1)).alias("n_null"),
-                F.min(length).cast("int").alias("min_length"),
-                F.max(length).cast("int").alias("max_length"),
-            )
-        )
-    nulls = export.agg(F.count("*").alias("n_rows"), F.array(*stats).alias("cols")).select(
-        "n_rows", F.inline("cols")
+    names = export.sparkSession.range(1).select(
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column_name"), F.lit(isinstance(f.dataType, StringType)).alias("is_text"))
+            for i, f in enumerate(fields, start=1)
+        ]))
     )
-    pairs = export.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("ordinal"), F.col(f.name).cast("string").alias("value"))
-                    for i, f in enumerate(fields, start=1)
-                ]
-            )
-        ).alias("p")
-    ).select("p.ordinal", "p.value")
-    distinct = (
-        pairs.where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("ordinal")
-        .agg(F.count("*").alias("n_distinct"))
+    cells = [F.struct(F.lit(i).alias("ordinal"), F.col(f.name).cast("string").alias("value")) for i, f in enumerate(fields, start=1)]
+    # One row per value from here on; repeats are counted before they leave their task.
+    values = export.select(F.inline(F.array(*cells))).groupBy("ordinal", "value").agg(F.count("*").alias("n"))
+    stats = values.groupBy("ordinal").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.min(F.char_length("value")).alias("min_length"),
+        F.max(F.char_length("value")).alias("max_length"),
     )
-    return nulls.join(distinct, "ordinal", "left").select(
-        F.col("ordinal").cast("int").alias("ordinal"),
+    none = F.lit(0).cast("bigint")
+    return names.join(stats, "ordinal", "left").select(
+        "ordinal",
         "column_name",
-        "n_rows",
-        "n_null",
-        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
-        "min_length",
-        "max_length",
+        *[F.coalesce(c, none).alias(c) for c in ("n_rows", "n_null", "n_distinct")],
+        *[F.when(F.col("is_text"), F.col(c)).alias(c) for c in ("min_length", "max_length")],
     )
 
 

@@ -1,4 +1,4 @@
-"""Purchase plans, doubly licensed titles, holdings periods and restored titles against their reference SQL."""
+"""Purchase plans, demand of new titles, doubly licensed titles, holdings periods and restored titles against their reference SQL."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from circstat import jobs
 from circstat.plans import acquisitions, catalog, holdings
 from circstat.plans.holdings import holdings_periods
-from circstat.sources.tables import collection_inventory
+from circstat.sources.tables import catalog_titles, collection_inventory, monthly_checkouts
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -39,3 +39,53 @@ def test_periods_give_the_inventory_again(spark, odd_dir):
 def test_some_titles_are_restored(spark, sf001):
     rows = jobs.available()["restore_placeholder_titles"](spark, sf001)
     assert rows.where("title <> restored_title").count() > 0
+
+
+def made_up_export(spark, first_year):
+    """Made-up titles of one format that start one after the other, a third of them in the last eleven months.
+
+    ``first_year`` is a column of the checkouts in a title's first twelve
+    months, all of them in its first month. A quarter has the heading Comets.
+    """
+    titles = spark.range(3000).select(
+        F.concat(F.lit("Title "), "id").alias("title"),
+        F.when(F.col("id") % 3 == 0, 121 + F.col("id") % 11).otherwise(F.col("id") % 120).alias("at"),
+        F.when(F.xxhash64("id") % 4 == 0, "Comets, Stars").otherwise("Stars").alias("subjects"),
+        F.concat(F.lit("Creator "), F.pmod(F.xxhash64("id"), F.lit(700))).alias("creator"),
+    )
+    return titles.select(
+        F.lit("Digital").alias("usage_class"), F.lit("VENDOR").alias("checkout_type"), F.lit("EBOOK").alias("material_type"),
+        (2010 + F.floor(F.col("at") / 12)).cast("int").alias("checkout_year"), (F.col("at") % 12 + 1).cast("int").alias("checkout_month"),
+        first_year.cast("int").cast("string").alias("checkouts"), "title", F.lit(None).cast("string").alias("isbn"), "creator", "subjects",
+        F.lit("A Press").alias("publisher"), F.lit("2012.").alias("publication_year"), F.to_timestamp_ntz(F.lit("2022-01-01 00:00:00")).alias("published_at"),
+    )
+
+
+def made_up_catalog(spark, export):
+    return export.select(F.monotonically_increasing_id().alias("bib_id"), *acquisitions.DESCRIPTION)
+
+
+def test_equal_titles_are_expected_to_stay_equal(spark):
+    export = made_up_export(spark, 40 + F.pmod(F.xxhash64("title"), F.lit(11)) - 5)
+    found = acquisitions.new_title_demand(export, made_up_catalog(spark, export)).agg(F.min("predicted_checkouts"), F.max("predicted_checkouts"))
+    low, high = found.first()
+    assert 36 < low <= high < 44
+
+
+def test_a_popular_heading_raises_the_expectation(spark):
+    export = made_up_export(spark, F.when(F.col("subjects").contains("Comets"), 200).otherwise(20))
+    stray = export.limit(1).withColumn("checkout_year", F.lit(2202))  # a mistyped year
+    catalog = made_up_catalog(spark, export)
+    found = acquisitions.new_title_demand(export.unionByName(stray), catalog).join(catalog, "bib_id")
+    means = {r[0]: r[1] for r in found.groupBy("subjects").agg(F.avg("predicted_checkouts")).collect()}
+    assert means["Comets, Stars"] > 3 * means["Stars"] > 0
+
+
+def test_new_title_demand_of_odd_records(spark, odd_dir):
+    export, catalog = monthly_checkouts(spark, odd_dir), catalog_titles(spark, odd_dir)
+    found = acquisitions.new_title_demand(export, catalog)
+    assert found.count() == catalog.count()
+    assert found.where("predicted_checkouts IS NULL OR NOT predicted_checkouts BETWEEN 0 AND 1e12").count() == 0
+    alike = found.join(catalog, "bib_id").groupBy(*acquisitions.DESCRIPTION).agg(F.count_distinct("predicted_checkouts").alias("n"))
+    assert alike.where("n > 1").count() == 0
+    assert acquisitions.new_title_demand(export.limit(0), catalog).where("predicted_checkouts = 0").count() == catalog.count()

@@ -152,3 +152,11 @@ def test_isbn_components_against_brute_force(spark, odd_dir):
         for t in members:
             want[t] = (low, len(members))
     assert got == want
+
+
+def test_an_isbn_shared_by_many_rows_and_records_is_not_multiplied(spark):
+    # Made-up lists: the same two ISBNs, written in a thousand ways.
+    many = spark.range(1000).select("id", F.concat(F.lit("978, 979"), F.repeat(F.lit(" "), F.col("id").cast("int"))).alias("isbn"))
+    export = many.select("isbn", F.lit("2").alias("checkouts"), F.lit(2020).alias("checkout_year"))
+    found = catalog.catalog_record_checkouts(export, many.withColumnRenamed("id", "bib_id"))
+    assert found.agg(F.count("*"), F.min("n_rows"), F.max("total_checkouts")).first() == (1000, 1000, 2000)
