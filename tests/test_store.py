@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from circstat.sources.store import keep_latest, merge_into, new_version, read_current, read_latest_run, write_run
@@ -43,3 +45,14 @@ def test_runs_replace_for_readers(spark, scratch):
     write_run(spark, _rows(spark, [("a", 1, 1)]), out, [])
     write_run(spark, _rows(spark, [("b", 2, 2)]), out, [])
     assert [tuple(r) for r in read_latest_run(spark, out).select("k", "part", "v").collect()] == [("b", 2, 2)]
+
+
+def test_merge_of_a_streamed_batch_writes_few_files(spark, scratch):
+    """Streamed batches come in a session without adaptive execution; each partition is still written once."""
+    path = f"{scratch}/table"
+    streamed = spark.newSession()
+    streamed.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = streamed.range(4000).selectExpr("string(id) AS k", "int(id % 2) AS part", "1 AS v")
+    table = merge_into(spark, rows, path, "part", keep_latest(["k"], [F.col("v")]))
+    assert (table.count(), table.select("k").distinct().count()) == (4000, 4000)
+    assert len(glob.glob(f"{path}/part=*/*/part-*.parquet")) == 2
