@@ -131,7 +131,7 @@ def streaming_material_year_totals(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_run(spark, batch.coalesce(1), table, [])
+        write_run(spark, batch.repartition(1), table, [])
 
     writer = (
         totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
